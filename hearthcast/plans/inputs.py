@@ -58,3 +58,38 @@ def calendar_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
     years = sorted({m.year for m in month_columns(wide(spark, data_dir).columns)})
     return spark.range(years[0], years[-1] + 1).select(F.col("id").cast("int").alias("year"))
+
+
+def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request log with one row per request id (the earliest delivery)."""
+    from hearthcast.operators.scoring import dedupe_requests
+
+    return dedupe_requests(table(spark, data_dir, "forecast_requests"))
+
+
+def stand_in_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both matrices stacked and scored by the closed-form stand-in scorer."""
+    from hearthcast.operators.scoring import score_stacked, stand_in_scorer
+
+    return score_stacked(stacked(spark, data_dir), {h: stand_in_scorer for h in features.HORIZONS})
+
+
+def store(spark: SparkSession, data_dir: str):
+    """Stage store of this input folder: stages and models fitted on it live here.
+
+    The folder name is derived from the input path and the size and
+    modification time of the wide table, so new input data gets a new store.
+    """
+    from hearthcast.session import input_tag, store_root
+    from hearthcast.sources.stages import StageStore
+
+    path = f"{data_dir.rstrip('/')}/home_values.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stamp = ""
+    if fs.exists(hpath):
+        summary = fs.getContentSummary(hpath)
+        status = fs.getFileStatus(hpath)
+        stamp = f"{summary.getLength()}:{status.getModificationTime()}"
+    return StageStore(spark, f"{store_root(spark)}/{input_tag(data_dir, stamp)}")

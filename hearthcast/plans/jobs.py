@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import city_key
-from hearthcast.operators import eligibility, features, panel, reports
+from hearthcast.operators import education, eligibility, features, mapping, panel, reports, scoring
 from hearthcast.plans import inputs
 from hearthcast.sources.wide import month_columns_frame
 
@@ -140,3 +140,176 @@ def metro_growth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def growth_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities per map growth band for each snapshot year of realised growth."""
     return reports.growth_band_counts(inputs.matrix(spark, data_dir, 5))
+
+
+# ----------------------------------------------------------------- education
+
+ASSESSMENT_SOURCES = ("campus_results", "district_results")
+
+
+def _assessment_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {s: inputs.table(spark, data_dir, s) for s in ASSESSMENT_SOURCES}
+
+
+def _assessment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return education.standardized_rows(_assessment_frames(spark, data_dir))
+
+
+def assessment_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard name of every assessment header, per source table."""
+    rows = education.header_table(_assessment_frames(spark, data_dir))
+    return spark.createDataFrame(rows, "source string, header string, standard string")
+
+
+def assessment_year_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assessment year of every source file, from its year column or its file name."""
+    return education.year_resolution(_assessment_rows(spark, data_dir))
+
+
+def assessment_rows_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campus and district rows as one typed table of city, year and numeric values."""
+    return _assessment_rows(spark, data_dir).select(
+        "source", "source_file", "grade", "city", "city_norm", "year", "enrollment", "pct_meets", "pct_masters"
+    )
+
+
+def assessment_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assessment rows the school index cannot use, with the reason."""
+    return education.quarantine(_assessment_rows(spark, data_dir))
+
+
+def city_year_education_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollment-weighted city-year school performance index."""
+    return education.education_index(_assessment_rows(spark, data_dir))
+
+
+def missing_assessment_years(spark: SparkSession, data_dir: str, first: int = 2012, last: int = 2025) -> DataFrame:
+    """Requested assessment years without any school index row."""
+    requested = spark.range(first, last + 1).select(F.col("id").cast("int").alias("year"))
+    return education.missing_years(city_year_education_index(spark, data_dir), requested)
+
+
+def assessment_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assessment files whose rows repeat another file's rows."""
+    return education.duplicate_files(_assessment_frames(spark, data_dir))
+
+
+# ------------------------------------------------------------------ requests
+
+
+def request_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per forecast request id, with the number of copies delivered."""
+    return inputs.requests(spark, data_dir).select(
+        "request_id", "kind", "city", "cities", "year", "h", "top", "received_at", "copies"
+    )
+
+
+def predict_city_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to single-city requests with the imputed features used (closed-form scorer)."""
+    return scoring.predict_city(inputs.requests(spark, data_dir), inputs.stand_in_scored(spark, data_dir))
+
+
+def rank_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top cities of one snapshot year for every ranking request (closed-form scorer)."""
+    return scoring.rank(inputs.requests(spark, data_dir), inputs.stand_in_scored(spark, data_dir))
+
+
+def predict_batch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One prediction or error per listed name of every batch request (closed-form scorer)."""
+    return scoring.predict_batch(inputs.requests(spark, data_dir), inputs.stand_in_scored(spark, data_dir))
+
+
+def request_validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request that cannot be answered, with status code and message."""
+    return scoring.validation_errors(inputs.requests(spark, data_dir), inputs.stacked(spark, data_dir))
+
+
+def top_cities_every_year(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """Top cities by predicted growth for every snapshot year and horizon (closed-form scorer)."""
+    return scoring.top_every_year(inputs.stand_in_scored(spark, data_dir), k)
+
+
+# ----------------------------------------------------------------------- map
+
+
+def growth_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map band, gradient stop and marker radius of every ranked prediction."""
+    return mapping.band_rows(rank_requests(spark, data_dir))
+
+
+def heat_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heat intensity of every ranked prediction relative to its ranking's largest."""
+    return mapping.per_request_intensity(rank_requests(spark, data_dir))
+
+
+def formatted_rank_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking answers formatted as the report table shows them."""
+    return mapping.report_rows(rank_requests(spark, data_dir))
+
+
+def prediction_records_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking answers as JSON records with a nested feature map."""
+    return mapping.prediction_records(rank_requests(spark, data_dir))
+
+
+def _layer(spark: SparkSession, data_dir: str, top: int, year: int | None) -> DataFrame:
+    ranked = mapping.top_rows_for_layer(inputs.stand_in_scored(spark, data_dir), top, year)
+    points = inputs.table(spark, data_dir, "geo_points")
+    return mapping.map_layer(ranked, points, ["horizon_years", "year"])
+
+
+def growth_map_layer(spark: SparkSession, data_dir: str, year: int = 2015, top: int = 200) -> DataFrame:
+    """Default map layer: top predicted cities of one year per horizon, with coordinates and symbols."""
+    return _layer(spark, data_dir, top, year).select(
+        "horizon_years", "position", "city", "lat", "lon", "predicted_cagr", "intensity",
+        "band", "band_color", "stop_color", "radius",
+    )
+
+
+def map_layer_all_years(spark: SparkSession, data_dir: str, top: int = 200) -> DataFrame:
+    """Map layer of every snapshot year and horizon."""
+    return _layer(spark, data_dir, top, None).select(
+        "horizon_years", "year", "position", "city", "lat", "lon", "predicted_cagr", "intensity", "band", "radius"
+    )
+
+
+def map_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Padded extent of the default map layer per horizon."""
+    return mapping.bounds(growth_map_layer(spark, data_dir), ["horizon_years"])
+
+
+def city_search_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map coordinates for each single-city request's raw name."""
+    return mapping.search_coordinates(inputs.requests(spark, data_dir), inputs.table(spark, data_dir, "geo_points"))
+
+
+def geo_key_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geo key of every distinct raw place name, and whether it has coordinates."""
+    names = inputs.table(spark, data_dir, "home_values").select(F.col("RegionName").alias("raw"))
+    cities = inputs.table(spark, data_dir, "forecast_requests").select(F.col("city").alias("raw"))
+    return mapping.key_matches(names.unionByName(cities), inputs.table(spark, data_dir, "geo_points"))
+
+
+def normalizer_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible places whose map key differs between matching key and raw name."""
+    return mapping.normalizer_disagreement(
+        inputs.eligible(spark, data_dir, dedupe=False), inputs.table(spark, data_dir, "geo_points")
+    )
+
+
+def unmapped_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matrix cities whose geo key has no coordinates."""
+    return mapping.unmapped_cities(inputs.stacked(spark, data_dir), inputs.table(spark, data_dir, "geo_points"))
+
+
+def normalize_city_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matching key of every distinct raw city text in prices, assessments and requests."""
+    req = inputs.table(spark, data_dir, "forecast_requests")
+    raws = (
+        inputs.table(spark, data_dir, "home_values").select(F.col("RegionName").alias("raw"))
+        .unionByName(inputs.table(spark, data_dir, "campus_results").select(F.col("city").alias("raw")))
+        .unionByName(inputs.table(spark, data_dir, "district_results").select(F.col("city").alias("raw")))
+        .unionByName(req.select(F.col("city").alias("raw")))
+        .unionByName(req.select(F.explode("cities").alias("raw")))
+    )
+    return raws.distinct().select("raw", city_key("raw").alias("key"))
