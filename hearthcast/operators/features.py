@@ -111,3 +111,16 @@ def snapshot_year_slice(stacked: DataFrame, year: int, city_norm: str | None = N
     if city_norm is not None:
         out = out.filter(F.col("city_norm") == F.lit(city_norm))
     return out
+
+
+def join_covariates(stacked: DataFrame, index: DataFrame) -> DataFrame:
+    """Stacked matrix rows with the school index joined on (city_norm, snapshot_year = year).
+
+    A left join: rows without an index entry stay with null school columns.
+    The index has one row per key, so no matrix row is repeated.
+    """
+    idx = index.withColumnRenamed("year", "snapshot_year")
+    return stacked.join(idx, ["city_norm", "snapshot_year"], "left").select(
+        "horizon_years", "city_norm", "snapshot_year", "price_level", "price_momentum_3y",
+        "edu_index", "staar_meets", "staar_masters", "enrollment", "label",
+    )

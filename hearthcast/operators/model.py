@@ -124,20 +124,22 @@ def regression_metrics(scored: DataFrame, label: str, prediction: str = "predict
 # ------------------------------------------------------------------- storage
 
 
-def model_stage(name: str, h: int) -> str:
-    return f"models/{name}_{h}y"
+def model_stage(name: str, h: int, params: BoostParams | None = None) -> str:
+    """Store location of a named model; models fitted with other parameters live apart."""
+    base = f"models/{name}_{h}y"
+    return base if params is None else f"{base}/{params.tag()}"
 
 
-def save_model(store: StageStore, name: str, h: int, model: PipelineModel) -> None:
-    stage = model_stage(name, h)
+def save_model(store: StageStore, name: str, h: int, model: PipelineModel, params: BoostParams | None = None) -> None:
+    stage = model_stage(name, h, params or BoostParams())
     version, folder = store.new_version(stage)
     model.write().save(folder)
     store.commit(stage, version)
 
 
-def load_model(store: StageStore, name: str, h: int) -> PipelineModel:
+def load_model(store: StageStore, name: str, h: int, params: BoostParams | None = None) -> PipelineModel:
     """Load the stored model of a horizon; a model never stored is an error."""
-    folder = store.current(model_stage(name, h))
+    folder = store.current(model_stage(name, h, params or BoostParams()))
     if folder is None:
         raise FileNotFoundError(f"no stored model '{name}' for horizon {h} under {store.root}")
     return PipelineModel.load(folder)
@@ -182,12 +184,12 @@ def train_horizon(
             raise ValueError(f"no training years for the {h}-year model")
         split = split_by_year(rows, roles)
         model = None
-        if reuse and store is not None and store.current(model_stage(name, h)) is not None:
-            model = load_model(store, name, h)
+        if reuse and store is not None and store.current(model_stage(name, h, params)) is not None:
+            model = load_model(store, name, h, params)
         if model is None:
             model = fit(split.filter(F.col("role") == "train"), features, label, params)
             if store is not None:
-                save_model(store, name, h, model)
+                save_model(store, name, h, model, params)
         valid = split.filter(F.col("role") == "validation")
         m = regression_metrics(model_scorer(model, features)(valid), label).first()
         metrics = {

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import city_key
-from hearthcast.operators import education, eligibility, features, mapping, panel, reports, scoring
+from hearthcast.operators import education, eligibility, features, mapping, panel, reports, revisions, scoring
 from hearthcast.plans import inputs
 from hearthcast.sources.wide import month_columns_frame
 
@@ -313,3 +313,39 @@ def normalize_city_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(req.select(F.explode("cities").alias("raw")))
     )
     return raws.distinct().select("raw", city_key("raw").alias("key"))
+
+
+# ----------------------------------------------------------------- revisions
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.table(spark, data_dir, "value_revisions")
+
+
+def value_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city-month panel with the latest published revision of each month applied."""
+    panel_rows = inputs.city_panel(spark, data_dir).select("RegionID", "date", "zhvi", "city_norm", "year")
+    return revisions.upsert_panel(panel_rows, _feed(spark, data_dir))
+
+
+def values_as_of(spark: SparkSession, data_dir: str, as_of: str = "2025-06-01 00:00:00") -> DataFrame:
+    """Monthly values as they were known at a past instant."""
+    return revisions.values_as_of(_feed(spark, data_dir), as_of)
+
+
+def revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movement of each monthly value between its first and final release."""
+    return revisions.revision_sizes(_feed(spark, data_dir))
+
+
+def late_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lateness of value releases per month label."""
+    return revisions.late_revision_audit(_feed(spark, data_dir))
+
+
+def matrix_refresh_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot matrix rows that change when the revisions are merged into the panel."""
+    old = inputs.stacked(spark, data_dir)
+    new_panel = value_revision_upsert(spark, data_dir)
+    new = features.stacked_matrices(revisions.matrices_from_panel(new_panel))
+    return revisions.matrix_changes(old, new)

@@ -9,7 +9,9 @@ setting, as in tests.
 
 from __future__ import annotations
 
+import getpass
 import hashlib
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -42,7 +44,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder (HDFS or object store)"
         )
-    folder = tempfile.mkdtemp(prefix="hearthcast-ckpt-")
+    # Local mode only: one stable folder per machine user, so stored models
+    # and stages of the same input are found again by the next local run.
+    folder = os.path.join(tempfile.gettempdir(), f"hearthcast-local-{getpass.getuser()}")
+    os.makedirs(folder, exist_ok=True)
     spark.conf.set(CHECKPOINT_CONF, folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
