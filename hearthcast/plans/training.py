@@ -228,3 +228,10 @@ def train_growth_model_with_education(spark: SparkSession, data_dir: str) -> Dat
             message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
             rows.append({"horizon_years": h, "error": message[:500]})
     return _metrics_frame(spark, rows, EDU_METRIC_SCHEMA)
+
+
+def prices_to_models_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the chain from the raw wide table to stored matrices, models and a metrics summary."""
+    from hearthcast.plans.refresh import prices_to_models
+
+    return prices_to_models(spark, inputs.wide(spark, data_dir), inputs.store(spark, data_dir))
