@@ -32,20 +32,11 @@ MIN_GROUP = 3
 def months_observed(columns: list[str]) -> Column:
     """Number of month cells holding a number that is not NaN.
 
-    Written as one SQL expression: a balanced sum of per-cell indicators,
-    which stays shallow for hundreds of months and costs one planner call.
+    Written as one SQL expression over an array of the month cells, which
+    stays small for hundreds of months and costs one planner call.
     """
-    cells = [
-        f"(CASE WHEN {quote(m.name)} IS NOT NULL AND NOT isnan({quote(m.name)}) THEN 1 ELSE 0 END)"
-        for m in month_columns(columns)
-    ]
-    return F.expr(f"CAST({_balanced_sum(cells)} AS INT)")
-
-
-def _balanced_sum(terms: list[str]) -> str:
-    while len(terms) > 1:
-        terms = [f"({terms[i]} + {terms[i + 1]})" if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
-    return terms[0]
+    cells = "array(" + ", ".join(quote(m.name) for m in month_columns(columns)) + ")"
+    return F.expr(f"CAST(size(filter({cells}, x -> x IS NOT NULL AND NOT isnan(x))) AS INT)")
 
 
 def state_rule(wide: DataFrame, code: str = STATE_CODE, name: str = STATE_NAME) -> Column:

@@ -93,12 +93,21 @@ def gbt_pipeline(features: list[str], label: str, params: BoostParams) -> Pipeli
     return Pipeline(stages=[assembler, gbt])
 
 
-def fit(train: DataFrame, features: list[str], label: str, params: BoostParams) -> PipelineModel:
-    data = train.select(*features, label).persist()
-    try:
-        return gbt_pipeline(features, label, params).fit(data)
-    finally:
-        data.unpersist()
+ROWS_PER_TRAINING_PARTITION = 500_000
+
+
+def fit(train: DataFrame, features: list[str], label: str, params: BoostParams, rows: int | None = None) -> PipelineModel:
+    """Fit the boosted-tree pipeline on training rows.
+
+    Boosting makes hundreds of passes over its input, so the input is first
+    sized to about one partition per ``ROWS_PER_TRAINING_PARTITION`` rows
+    and written to the checkpoint folder: each pass then reads a short,
+    fixed lineage that survives a lost executor, instead of re-planning the
+    chain from the wide table.
+    """
+    parts = max(1, -(-(rows or 0) // ROWS_PER_TRAINING_PARTITION))
+    data = train.select(*features, label).repartition(parts).checkpoint(eager=True)
+    return gbt_pipeline(features, label, params).fit(data)
 
 
 def model_scorer(model: PipelineModel, features: list[str]):
@@ -187,7 +196,8 @@ def train_horizon(
         if reuse and store is not None and store.current(model_stage(name, h, params)) is not None:
             model = load_model(store, name, h, params)
         if model is None:
-            model = fit(split.filter(F.col("role") == "train"), features, label, params)
+            train_rows = int(by_role.get("train", (0, 0))[1])
+            model = fit(split.filter(F.col("role") == "train"), features, label, params, train_rows)
             if store is not None:
                 save_model(store, name, h, model, params)
         valid = split.filter(F.col("role") == "validation")

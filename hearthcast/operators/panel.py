@@ -80,6 +80,39 @@ def annual_last(panel: DataFrame) -> DataFrame:
     )
 
 
+def annual_from_wide(eligible: DataFrame) -> DataFrame:
+    """The annual series straight from wide rows, without melting every month.
+
+    For each place and year, the latest month holding a number that is not
+    NaN is found inside the row (a ``coalesce`` over that year's months, latest
+    first), so each place contributes one row per year instead of one per
+    month. Places sharing a normalised name then merge exactly as in
+    ``annual_last``: the latest date wins, then the larger ``RegionID``.
+    Identical repeated rows cannot change the result.
+    """
+    by_year: dict[int, list] = {}
+    for m in month_columns(eligible.columns):
+        by_year.setdefault(m.year, []).append(m)
+    parts = []
+    for year, months in sorted(by_year.items()):
+        latest_first = sorted(months, key=lambda m: m.label, reverse=True)
+        valid = [f"({quote(m.name)} IS NOT NULL AND NOT isnan({quote(m.name)}))" for m in latest_first]
+        value = "CASE " + " ".join(f"WHEN {v} THEN {quote(m.name)}" for v, m in zip(valid, latest_first)) + " END"
+        label = "CASE " + " ".join(f"WHEN {v} THEN '{m.label}'" for v, m in zip(valid, latest_first)) + " END"
+        parts.append(f"{year}, CAST({value} AS double), {label}")
+    stack = f"stack({len(parts)}, {', '.join(parts)}) AS (year, price, last_date)"
+    rows = eligible.selectExpr("RegionID", "RegionName", stack)
+    rows = rows.withColumn("city_norm", city_key("RegionName")).filter(
+        F.col("price").isNotNull() & (F.col("city_norm") != "")
+    )
+    best = F.max_by(F.struct("price", "last_date", F.col("RegionID").alias("source_region")), F.struct("last_date", "RegionID"))
+    return (
+        rows.groupBy("city_norm", F.col("year").cast("int").alias("year"))
+        .agg(best.alias("_b"))
+        .select("city_norm", "year", "_b.price", "_b.last_date", "_b.source_region")
+    )
+
+
 def history_series(annual: DataFrame) -> DataFrame:
     """Per city, parallel arrays of its years and prices in ascending year order.
 

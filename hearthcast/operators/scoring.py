@@ -131,17 +131,19 @@ def rank(requests: DataFrame, scored: DataFrame) -> DataFrame:
 
     Each request is expanded to the positions it asks for (capped by the
     rows of its year) and joined to the rankings on (horizon, year,
-    position). The rankings are cut at the largest position any request
-    needs, so no year is ranked further than asked.
+    position). The rankings are cut at the largest ``top`` any valid request
+    asks for; that number comes from the request log alone, so the cut is
+    known before the matrix is ranked and Spark limits each group inside
+    every input partition before the shuffle.
     """
     req = valid_rank_requests(requests)
+    k = req.agg(F.max("top")).first()[0] or 0
     # Bounded by the number of horizons times calendar years: safe to broadcast.
     sizes = F.broadcast(year_sizes(scored))
     wanted = req.join(sizes, ["horizon_years", "year"], "inner").withColumn(
         "_n", F.least(F.col("top"), F.col("year_rows"))
     )
-    k = wanted.agg(F.max("_n")).first()[0] or 0
-    ranked = rank_positions(scored, int(k)).select(
+    ranked = rank_positions(scored, int(min(k, 2**31 - 1))).select(
         "horizon_years",
         F.col("snapshot_year").alias("year"),
         "position",

@@ -34,9 +34,9 @@ def city_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual(spark: SparkSession, data_dir: str) -> DataFrame:
     # Identical repeated wide rows cannot change a max_by, so the annual
-    # series skips the dedupe shuffle of the wide rows.
-    long = panel.build_panel(eligible(spark, data_dir, dedupe=False))
-    return panel.annual_last(long)
+    # series skips the dedupe shuffle of the wide rows, and it is reduced
+    # inside each wide row before anything is shuffled.
+    return panel.annual_from_wide(eligible(spark, data_dir, dedupe=False))
 
 
 def matrix(spark: SparkSession, data_dir: str, h: int) -> DataFrame:

@@ -123,3 +123,15 @@ def write_prediction_records(records: DataFrame, store: StageStore, stage: str =
                                               "features struct<price_level: double, price_momentum_3y: double>").alias("record")
     )
     return store.write(stage, out, fmt="json")
+
+
+def publish_serving_tables(spark: SparkSession, scored: DataFrame, layer: DataFrame,
+                           records: DataFrame, store: StageStore) -> dict[str, int]:
+    """Write the tables a serving layer reads: scored matrix rows, map layers of every year, ranking records."""
+    counts = {
+        "scored_rows": write_scored_rows(scored, store),
+        "map_layers": write_map_layers(layer, store),
+        "prediction_records": write_prediction_records(records, store),
+    }
+    _report(spark, store, counts)
+    return counts

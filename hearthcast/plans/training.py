@@ -235,3 +235,17 @@ def prices_to_models_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     from hearthcast.plans.refresh import prices_to_models
 
     return prices_to_models(spark, inputs.wide(spark, data_dir), inputs.store(spark, data_dir))
+
+
+def publish_serving_tables(spark: SparkSession, data_dir: str) -> dict[str, int]:
+    """Write scored rows (by horizon and year), map layers (by horizon and year) and ranking records (JSON lines)."""
+    from hearthcast.plans import jobs
+    from hearthcast.plans.refresh import publish_serving_tables as publish
+
+    return publish(
+        spark,
+        score_matrix_all_rows(spark, data_dir),
+        jobs.map_layer_all_years(spark, data_dir),
+        jobs.prediction_records_json(spark, data_dir),
+        inputs.store(spark, data_dir),
+    )

@@ -62,6 +62,8 @@ def store_root(spark: SparkSession) -> str:
 
 
 def input_tag(*paths: str) -> str:
-    """A short stable tag for a set of input paths, used to separate stores per input."""
-    h = hashlib.sha1("|".join(paths).encode("utf-8")).hexdigest()
+    """A short stable tag for a set of inputs and this library version, used to separate stores."""
+    from hearthcast import __version__
+
+    h = hashlib.sha1("|".join((__version__, *paths)).encode("utf-8")).hexdigest()
     return h[:12]
