@@ -115,7 +115,7 @@ def test_year_from_file_name(spark):
 
 
 def _wide(spark, rows, months):
-    cols = ", ".join(f"m_2000_{i + 1:02d}_28 double" for i in range(months))
+    cols = ", ".join(f"m_{2000 + i // 12}_{i % 12 + 1:02d}_28 double" for i in range(months))
     return spark.createDataFrame(rows, f"RegionID long, RegionName string, State string, Metro string, {cols}")
 
 
