@@ -105,11 +105,17 @@ def stacked_matrices(matrices: dict[int, DataFrame]) -> DataFrame:
     return out
 
 
-def snapshot_year_slice(stacked: DataFrame, year: int, city_norm: str | None = None) -> DataFrame:
-    """Rows of one snapshot year (and optionally one normalised city), features as computed on the full history."""
+def snapshot_year_slice(stacked: DataFrame, year: int, city: str | None = None) -> DataFrame:
+    """Rows of one snapshot year (and optionally one city, matched by its normalised key).
+
+    The slice is taken after the features are computed on the full history,
+    so filtering never changes a value.
+    """
+    from hearthcast.functions.keys import city_key
+
     out = stacked.filter(F.col("snapshot_year") == F.lit(year))
-    if city_norm is not None:
-        out = out.filter(F.col("city_norm") == F.lit(city_norm))
+    if city is not None:
+        out = out.filter(F.col("city_norm") == city_key(F.lit(city)))
     return out
 
 

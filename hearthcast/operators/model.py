@@ -15,7 +15,6 @@ so a step size of 0.025 moves the ensemble by the same amount per tree as a
 
 from __future__ import annotations
 
-import math
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -236,7 +235,3 @@ def mean_baseline(rows: DataFrame, label: str) -> DataFrame:
         "rows",
         F.sqrt(F.col("_vv") + (F.col("_mv") - F.col("_mu")) * (F.col("_mv") - F.col("_mu"))).alias("baseline_rmse"),
     )
-
-
-def is_finite(x) -> bool:
-    return x is not None and math.isfinite(x)

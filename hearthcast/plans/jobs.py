@@ -104,10 +104,7 @@ def snapshot_matrix_10y(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_year_slice(spark: SparkSession, data_dir: str, year: int = 2015, city: str | None = None) -> DataFrame:
     """Matrix rows of one snapshot year (optionally one city), both horizons."""
-    key = None
-    if city is not None:
-        key = spark.range(1).select(city_key(F.lit(city))).first()[0]
-    return features.snapshot_year_slice(inputs.stacked(spark, data_dir), year, key)
+    return features.snapshot_year_slice(inputs.stacked(spark, data_dir), year, city)
 
 
 # ------------------------------------------------------------------- reports

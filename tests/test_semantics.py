@@ -223,3 +223,11 @@ def test_stage_store_switches_versions(spark, tmp_path):
     assert store.read("t").count() == 5
     with pytest.raises(FileNotFoundError):
         store.read("missing")
+
+
+def test_year_slice_matches_city_by_key(spark):
+    rows = [(5, "SAN MARCOS", 2015, 1.0, None, 0.1), (10, "SAN MARCOS", 2015, 1.0, None, 0.2), (5, "WACO", 2015, 2.0, 0.1, 0.0),
+            (5, "SAN MARCOS", 2016, 1.0, 0.1, 0.0)]
+    stacked = spark.createDataFrame(rows, "horizon_years int, city_norm string, snapshot_year int, price_level double, price_momentum_3y double, label double")
+    got = features.snapshot_year_slice(stacked, 2015, " san  Marcos. ").collect()
+    assert sorted((r.horizon_years, r.label) for r in got) == [(5, 0.1), (10, 0.2)]
