@@ -111,3 +111,21 @@ def growth_band_counts(matrix5: DataFrame) -> DataFrame:
         (F.col("cities") / per_year).alias("share"),
         "null_growth",
     )
+
+
+def metro_forecast_summary(scored: DataFrame, metros: DataFrame) -> DataFrame:
+    """Forecasts against realised growth per horizon, metro and snapshot year.
+
+    ``scored`` holds matrix rows with ``predicted_cagr`` and the realised
+    ``label``; ``metros`` maps each city to its metro. Per group: cities,
+    mean prediction, mean realised growth over rows that have it, and the
+    mean absolute error over those rows. One partial aggregate, no window.
+    """
+    rows = scored.join(metros, "city_norm", "inner")
+    err = F.abs(F.col("predicted_cagr") - F.col("label"))
+    return rows.groupBy("horizon_years", "metro", "snapshot_year").agg(
+        F.count(F.lit(1)).alias("cities"),
+        F.avg("predicted_cagr").alias("mean_predicted"),
+        F.avg("label").alias("mean_realized"),
+        F.avg(err).alias("mean_abs_error"),
+    )

@@ -249,3 +249,11 @@ def publish_serving_tables(spark: SparkSession, data_dir: str) -> dict[str, int]
         jobs.prediction_records_json(spark, data_dir),
         inputs.store(spark, data_dir),
     )
+
+
+def metro_forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored-model forecasts against realised growth per horizon, metro and snapshot year."""
+    from hearthcast.operators import reports
+
+    metros = reports.city_metros(inputs.city_panel(spark, data_dir))
+    return reports.metro_forecast_summary(model_scored(spark, data_dir), metros)

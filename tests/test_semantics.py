@@ -231,3 +231,19 @@ def test_year_slice_matches_city_by_key(spark):
     stacked = spark.createDataFrame(rows, "horizon_years int, city_norm string, snapshot_year int, price_level double, price_momentum_3y double, label double")
     got = features.snapshot_year_slice(stacked, 2015, " san  Marcos. ").collect()
     assert sorted((r.horizon_years, r.label) for r in got) == [(5, 0.1), (10, 0.2)]
+
+
+def test_metro_forecast_summary_matches_brute_force(spark):
+    from hearthcast.operators import reports
+
+    rows = [(5, "A", 2015, 0.10, 0.05), (5, "B", 2015, 0.00, None), (5, "C", 2015, 0.02, 0.04), (10, "A", 2015, 0.03, 0.01)]
+    scored = spark.createDataFrame(rows, "horizon_years int, city_norm string, snapshot_year int, predicted_cagr double, label double")
+    metros = spark.createDataFrame([("A", "North"), ("B", "North"), ("C", "South")], "city_norm string, metro string")
+    got = {(r.horizon_years, r.metro): r for r in reports.metro_forecast_summary(scored, metros).collect()}
+    north = got[(5, "North")]
+    assert north.cities == 2
+    assert north.mean_predicted == pytest.approx(0.05)
+    assert north.mean_realized == pytest.approx(0.05)
+    assert north.mean_abs_error == pytest.approx(0.05)
+    assert got[(5, "South")].mean_abs_error == pytest.approx(0.02)
+    assert got[(10, "North")].cities == 1
