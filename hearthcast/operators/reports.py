@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import trim_unicode
 from hearthcast.functions.symbols import band_label, growth_band
+from hearthcast.session import checkpoint_dir
 
 
 def top_k_by(df: DataFrame, score: str, k: int, key: str = "city_norm", by: list[str] | None = None) -> DataFrame:
@@ -75,20 +76,30 @@ def city_metros(panel: DataFrame) -> DataFrame:
 
 
 def metro_growth_summary(matrix5: DataFrame, metros: DataFrame) -> DataFrame:
-    """Realised five-year growth per metro and snapshot year."""
+    """Realised five-year growth per metro and snapshot year.
+
+    Counts, means and the best city are one partial aggregate; the median
+    comes from ``exact_median``, which never gathers a whole metro in one
+    task, so a metro holding a large share of all cities stays cheap.
+    """
     rows = matrix5.filter(F.col("y_cagr_5y").isNotNull()).join(metros, "city_norm", "inner")
+    # The rows feed several aggregates; write them once to the checkpoint
+    # folder so the chain behind them is not recomputed for each branch.
+    checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
     best = F.min_by(F.struct("city_norm", "y_cagr_5y"), F.struct((-F.col("y_cagr_5y")).alias("n"), "city_norm"))
-    return rows.groupBy("metro", "snapshot_year").agg(
+    summary = rows.groupBy("metro", "snapshot_year").agg(
         F.count(F.lit(1)).alias("cities"),
         F.avg("y_cagr_5y").alias("mean_cagr"),
-        F.median("y_cagr_5y").alias("median_cagr"),
         best.alias("_best"),
-    ).select(
+    )
+    medians = exact_median(rows, ["metro", "snapshot_year"], "y_cagr_5y")
+    return summary.join(medians, ["metro", "snapshot_year"], "inner").select(
         "metro",
         "snapshot_year",
         "cities",
         "mean_cagr",
-        "median_cagr",
+        F.col("median").alias("median_cagr"),
         F.col("_best.city_norm").alias("best_city"),
         F.col("_best.y_cagr_5y").alias("best_cagr"),
     )
@@ -129,3 +140,41 @@ def metro_forecast_summary(scored: DataFrame, metros: DataFrame) -> DataFrame:
         F.avg("label").alias("mean_realized"),
         F.avg(err).alias("mean_abs_error"),
     )
+
+
+MEDIAN_ACCURACY = 10000
+
+
+def exact_median(df: DataFrame, keys: list[str], value: str, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
+    """Exact median of ``value`` per group (mean of the two middle values when the count is even).
+
+    No group is collected whole. A quantile sketch per group (bounded
+    memory, combined map-side) brackets the middle ranks between two values
+    ``lo`` and ``hi`` whose ranks are within a few ``n / accuracy`` of the
+    middle. Rows below ``lo`` are only counted; the values inside
+    ``[lo, hi]`` are reduced to (value, count) pairs and ranked to find the
+    exact middle values. Rows with a null value are ignored.
+    """
+    rows = df.select(*keys, F.col(value).alias("_x")).filter(F.col("_x").isNotNull())
+    eps = 2.0 / accuracy
+    stats = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_x", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_q"),
+    ).select(*keys, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
+    tagged = rows.join(stats, keys, "inner")
+    below = tagged.groupBy(*keys).agg(F.count_if(F.col("_x") < F.col("_lo")).alias("_below"))
+    band = (
+        tagged.filter((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
+        .groupBy(*keys, "_x")
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .join(below, keys, "inner")
+        .join(stats.select(*keys, "_n"), keys, "inner")
+    )
+    # Ranks (1-based) of the two middle values in the whole group.
+    k1 = F.floor((F.col("_n") + 1) / 2)
+    k2 = F.floor(F.col("_n") / 2) + 1
+    w = Window.partitionBy(*keys).orderBy("_x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = band.withColumn("_upto", F.col("_below") + F.sum("_c").over(w)).withColumn("_from", F.col("_upto") - F.col("_c") + 1)
+    hit1 = F.when((F.col("_from") <= k1) & (k1 <= F.col("_upto")), F.col("_x"))
+    hit2 = F.when((F.col("_from") <= k2) & (k2 <= F.col("_upto")), F.col("_x"))
+    return cum.groupBy(*keys).agg(((F.max(hit1) + F.max(hit2)) / F.lit(2.0)).alias("median"))

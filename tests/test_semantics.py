@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -247,3 +249,21 @@ def test_metro_forecast_summary_matches_brute_force(spark):
     assert north.mean_abs_error == pytest.approx(0.05)
     assert got[(5, "South")].mean_abs_error == pytest.approx(0.02)
     assert got[(10, "North")].cities == 1
+
+
+@pytest.mark.parametrize("accuracy", [10000, 20])
+def test_exact_median_matches_brute_force(spark, accuracy):
+    from hearthcast.operators import reports
+
+    rng = np.random.default_rng(3)
+    rows = []
+    for g, n in (("big", 2001), ("even", 10), ("ties", 9), ("one", 1)):
+        vals = rng.normal(size=n) if g != "ties" else np.array([1.0, 1.0, 1.0, 1.0, 2.0, 2.0, 3.0, 3.0, 3.0])
+        rows += [(g, float(v)) for v in vals]
+    rows.append(("even", None))
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: r.median for r in reports.exact_median(df, ["g"], "x", accuracy).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        want[g] = float(np.median([v for k, v in rows if k == g and v is not None]))
+    assert got == pytest.approx(want)
