@@ -11,6 +11,7 @@ def _col(spark, values, expr, schema="x string"):
 
 
 def test_city_key_deletes_other_characters(spark):
+    # Made-up place names with punctuation, accents, tabs and nulls.
     got = _col(spark, ["  St. Mary's  Park ", "Bruceville-Eddy", "Cañon", "a\tb", None, ""], keys.city_key)
     assert got == ["ST MARYS PARK", "BRUCEVILLEEDDY", "CAON", "AB", "", ""]
 

@@ -86,7 +86,7 @@ def test_mean_baseline_matches_direct_formula(spark):
 
 
 def test_weighted_index(spark):
-    # (enrollment, meets, masters): the zero weight and the masked value are left out.
+    # Made-up assessment rows (enrollment, meets, masters): the zero weight and the masked value are left out.
     rows = [("Town", "100", "50", "20"), ("town ", "300", "70", "40"), ("TOWN", "0", "99", "99"), ("Town", "50", "*", "10")]
     df = spark.createDataFrame(
         [(c, e, m, s, "2019", "staar_2019_campus.csv") for c, e, m, s in rows],
@@ -122,6 +122,7 @@ def _wide(spark, rows, months):
 
 
 def test_eligibility_rules_in_order(spark):
+    # Made-up places: three pass, the others each fail one rule.
     months = 60
     full = [1.0] * months
     short = [None] + [1.0] * (months - 1)
@@ -198,6 +199,7 @@ def test_bounds_padding(spark):
 
 
 def test_revisions_upsert_is_idempotent_and_withdraws(spark):
+    # Made-up panel rows and releases; place 9 is unknown to the panel.
     pnl = spark.createDataFrame([(1, "2024-01-31", 10.0, "A", 2024), (1, "2024-02-29", 11.0, "A", 2024)],
                                 "RegionID long, date string, zhvi double, city_norm string, year int")
     feed = spark.createDataFrame(
