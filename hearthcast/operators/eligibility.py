@@ -67,7 +67,16 @@ def with_rule_flags(
 
 
 def passing_row_rules(wide: DataFrame, min_months: int = MIN_MONTHS, state: str = STATE_CODE) -> DataFrame:
-    """Rows passing rules 1-3, with months_observed added."""
+    """Rows passing rules 1-3, with months_observed added.
+
+    The state code and a non-null metro are first required with plain
+    comparisons, which Parquet pushdown understands, so the scan can skip
+    row groups of other states before any month cell is read.
+    """
+    if "State" in wide.columns:
+        wide = wide.filter(F.col("State") == F.lit(state))
+    if "Metro" in wide.columns:
+        wide = wide.filter(F.col("Metro").isNotNull())
     flagged = with_rule_flags(wide, min_months, state)
     return flagged.filter(F.col("_state_ok") & F.col("_metro_ok") & F.col("_history_ok")).drop(
         "_state_ok", "_metro_ok", "_history_ok"

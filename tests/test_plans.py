@@ -35,3 +35,8 @@ def test_year_filter_reaches_scan_of_stored_matrix(spark, tmp_path, small_dir):
     store.write("m5", inputs.matrix(spark, small_dir, 5), partition_by=["snapshot_year"])
     plan = _plan(store.read("m5").filter("snapshot_year = 2015"))
     assert "PartitionFilters: [isnotnull(snapshot_year" in plan
+
+
+def test_state_rule_reaches_the_scan(spark, small_dir):
+    plan = _plan(jobs.eligible_metro_cities(spark, small_dir))
+    assert "EqualTo(State,TX)" in plan and "IsNotNull(Metro)" in plan
