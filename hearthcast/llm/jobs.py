@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.llm.exact_dedup import exact_copies
 from hearthcast.llm.line_dedup import drop_repeated_lines
+from hearthcast.llm.near_dedup import near_copies
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,3 +25,8 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_text_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with the same text, and which document of each group stays."""
     return exact_copies(table(spark, data_dir, "documents"))
+
+
+def near_text_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose three-word SimHash fingerprints differ in three bits or fewer."""
+    return near_copies(table(spark, data_dir, "documents"))
