@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthcast.llm.decontaminate import benchmark_passages
 from hearthcast.llm.exact_dedup import exact_copies
+from hearthcast.llm.language_id import predict_language, train_language_model
 from hearthcast.llm.line_dedup import drop_repeated_lines
+from hearthcast.llm.mixing import mix_sources
 from hearthcast.llm.near_dedup import near_copies
 
 
@@ -30,3 +33,34 @@ def exact_text_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_text_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word SimHash fingerprints differ in three bits or fewer."""
     return near_copies(table(spark, data_dir, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that lie in ten-word passages of benchmark items, and those items."""
+    found = benchmark_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("hit").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hit") > 0).alias("contaminated"),
+    )
+
+
+def _id_remainder(parts: int) -> Column:
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document; a quarter of them is held out from training."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.coalesce(_id_remainder(4) == 2, F.lit(False))
+    model = train_language_model(docs, ~held_out)
+    return predict_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document gives to a mix of sources weighing 5, 2 and 1 in turn."""
+    mixed = mix_sources(table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: The characters that separate words and are stripped from line ends.
 SPACE = " \t\n\x0b\x0c\r"
@@ -35,7 +36,9 @@ def lower_ascii(column: Column) -> Column:
     )
 
 
-def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType
+) -> DataFrame:
     """Apply ``function`` to Arrow batches of at most ``BATCH_ROWS`` rows inside the tasks."""
     conf = rows.sparkSession.conf
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
