@@ -66,13 +66,15 @@ class ToxicityModel:
         """Log-odds of toxicity before calibration, and the number of the language, of each whole text."""
         pooled = np.full((len(texts), len(self.bias)), -np.inf, np.float32)
         language = np.zeros((len(texts), self.languages.shape[1]), np.float32)
-        parts: list[tuple[int, list[bytes]]] = []
+        parts: list[tuple[int, int, list[bytes]]] = []
         size = 0
         for i, text in enumerate(texts):
             found = words(text)
             for at in range(0, max(1, len(found)), PART):
-                parts.append((i, found[at : at + PART + max(WIDTHS) - 1]))
-                size += len(parts[-1][1])
+                # The words after the part's own ones only complete the filters' last places.
+                own = min(PART, len(found) - at)
+                parts.append((i, own, found[at : at + own + max(WIDTHS) - 1]))
+                size += own
                 if size >= PART:
                     self._respond(parts, tables, pooled, language)
                     parts, size = [], 0
@@ -85,15 +87,15 @@ class ToxicityModel:
         codes: dict[bytes, int] = {b"": 0}  # the empty word stands after each part and answers nothing
         flat: list[int] = []
         starts, ends = [], []
-        for _, part in parts:
+        for _, own, part in parts:
             starts.append(len(flat))
+            ends.append(len(flat) + max(own, 1))
             flat += [codes.setdefault(w, len(codes)) for w in part] or [0]
-            ends.append(len(flat))
             flat += [0] * max(WIDTHS)
         buckets = word_buckets(list(codes))
         answers = tables[buckets].mean(axis=1)
         answers[0] = 0
-        at, owners = np.array(flat), np.array([i for i, _ in parts])
+        at, owners = np.array(flat), np.array([i for i, *_ in parts])
         edges = np.stack([starts, ends], axis=1).ravel()
         n = len(at) - max(WIDTHS) + 1
         column = 0
