@@ -20,7 +20,7 @@ from dataclasses import asdict, dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.operators.scoring import impute_zero
@@ -39,9 +39,10 @@ class BoostParams:
     feature_sample: float = 0.8
     seed: int = 42
     bins: int = 256
+    partitions: int = 16
 
     def tag(self) -> str:
-        return "t{trees}-d{depth}-lr{learning_rate}-rs{row_sample}-fs{feature_sample}-s{seed}-b{bins}".format(**asdict(self))
+        return "t{trees}-d{depth}-lr{learning_rate}-rs{row_sample}-fs{feature_sample}-s{seed}-b{bins}-p{partitions}".format(**asdict(self))
 
 
 def feature_columns(df: DataFrame, label: str) -> list[str]:
@@ -59,14 +60,14 @@ def year_roles(df: DataFrame, fraction: float = TRAIN_FRACTION) -> DataFrame:
     Fewer than two distinct years is an error raised when the plan runs.
     """
     years = df.groupBy("snapshot_year").agg(F.count(F.lit(1)).alias("rows"))
-    # One row per calendar year: a global window here is bounded by the calendar.
-    w = Window.orderBy("snapshot_year")
-    n = F.count(F.lit(1)).over(Window.partitionBy(F.lit(1)))
+    # One entry per calendar year; the list exists, and is checked, even when there are no rows.
+    listed = years.agg(F.sort_array(F.collect_list(F.struct("snapshot_year", "rows"))).alias("years"))
+    n = F.size("years")
+    checked = F.when(n < 2, F.raise_error(F.lit("fewer than two distinct snapshot years to split"))).otherwise(F.col("years"))
     cut = F.floor(n.cast("double") * F.lit(float(fraction)))
-    role = F.when(n < 2, F.raise_error(F.lit("fewer than two distinct snapshot years to split"))).when(
-        F.row_number().over(w) <= cut, F.lit("train")
-    ).otherwise(F.lit("validation"))
-    return years.select("snapshot_year", role.alias("role"), "rows")
+    placed = listed.select(cut.alias("cut"), F.posexplode(checked).alias("place", "year"))
+    role = F.when(F.col("place") < F.col("cut"), F.lit("train")).otherwise(F.lit("validation"))
+    return placed.select("year.snapshot_year", role.alias("role"), "year.rows")
 
 
 def split_by_year(df: DataFrame, roles: DataFrame) -> DataFrame:
@@ -92,20 +93,21 @@ def gbt_pipeline(features: list[str], label: str, params: BoostParams) -> Pipeli
     return Pipeline(stages=[assembler, gbt])
 
 
-ROWS_PER_TRAINING_PARTITION = 500_000
-
-
-def fit(train: DataFrame, features: list[str], label: str, params: BoostParams, rows: int | None = None) -> PipelineModel:
+def fit(train: DataFrame, features: list[str], label: str, params: BoostParams) -> PipelineModel:
     """Fit the boosted-tree pipeline on training rows.
 
-    Boosting makes hundreds of passes over its input, so the input is first
-    sized to about one partition per ``ROWS_PER_TRAINING_PARTITION`` rows
-    and written to the checkpoint folder: each pass then reads a short,
-    fixed lineage that survives a lost executor, instead of re-planning the
-    chain from the wide table.
+    Rows are sampled per partition, so the same rows always go to the same one
+    of ``params.partitions`` partitions, in the same order: the model depends
+    on the rows and the parameters, not on how the input was split. For
+    matrices of billions of rows, raise ``partitions``.
+
+    Boosting makes hundreds of passes over its input, so the arranged input is
+    written to the checkpoint folder: each pass then reads a short lineage that
+    survives a lost executor, instead of re-planning the chain from the wide table.
     """
-    parts = max(1, -(-(rows or 0) // ROWS_PER_TRAINING_PARTITION))
-    data = train.select(*features, label).repartition(parts).checkpoint(eager=True)
+    columns = [*KEY_COLUMNS, *features, label]
+    arranged = train.select(*columns).repartition(params.partitions, *KEY_COLUMNS).sortWithinPartitions(*columns)
+    data = arranged.select(*features, label).checkpoint(eager=True)
     return gbt_pipeline(features, label, params).fit(data)
 
 
@@ -195,8 +197,7 @@ def train_horizon(
         if reuse and store is not None and store.current(model_stage(name, h, params)) is not None:
             model = load_model(store, name, h, params)
         if model is None:
-            train_rows = int(by_role.get("train", (0, 0))[1])
-            model = fit(split.filter(F.col("role") == "train"), features, label, params, train_rows)
+            model = fit(split.filter(F.col("role") == "train"), features, label, params)
             if store is not None:
                 save_model(store, name, h, model, params)
         valid = split.filter(F.col("role") == "validation")

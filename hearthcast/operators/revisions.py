@@ -8,6 +8,8 @@ one row per key then run inside that partitioning without another exchange.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,10 @@ def latest_values(feed: DataFrame) -> DataFrame:
 
 def values_as_of(feed: DataFrame, as_of: str) -> DataFrame:
     """The values as known at ``as_of`` (UTC): only releases ingested by then count."""
-    known = feed.filter(F.col("ingested_at") <= F.to_timestamp(F.lit(as_of)))
+    instant = datetime.fromisoformat(as_of)
+    instant = instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
+    micros = (instant - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
+    known = feed.filter(F.unix_micros("ingested_at") <= F.lit(micros))
     return latest_values(known).select(*KEY, "zhvi", "released_at")
 
 

@@ -74,22 +74,28 @@ def stand_in_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_stacked(stacked(spark, data_dir), {h: stand_in_scorer for h in features.HORIZONS})
 
 
-def store(spark: SparkSession, data_dir: str):
-    """Stage store of this input folder: stages and models fitted on it live here.
+def _files(spark: SparkSession, path: str) -> list[str]:
+    """Name, length and modification time of every file of a table."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    if fs.exists(hpath):
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}")
+    return sorted(found)
+
 
-    The folder name is derived from the input path and the size and
-    modification time of the wide table, so new input data gets a new store.
+def store(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = ("home_values",)):
+    """Stage store of these input tables: stages and models fitted on them live here.
+
+    The folder name is derived from the input path and the files of every
+    table in ``tables``, so that a change to any of them gets a new store.
     """
     from hearthcast.session import input_tag, store_root
     from hearthcast.sources.stages import StageStore
 
-    path = f"{data_dir.rstrip('/')}/home_values.parquet"
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stamp = ""
-    if fs.exists(hpath):
-        summary = fs.getContentSummary(hpath)
-        status = fs.getFileStatus(hpath)
-        stamp = f"{summary.getLength()}:{status.getModificationTime()}"
-    return StageStore(spark, f"{store_root(spark)}/{input_tag(data_dir, stamp)}")
+    root = data_dir.rstrip("/")
+    stamps = [f"{t}={','.join(_files(spark, f'{root}/{t}.parquet'))}" for t in tables]
+    return StageStore(spark, f"{store_root(spark)}/{input_tag(root, *stamps)}")

@@ -58,7 +58,7 @@ def prices_to_models(spark: SparkSession, wide: DataFrame, store: StageStore,
     counts["panel"] = store.write("panel", panel.build_panel(store.read("eligible_wide")))
     counts.update(write_matrices(store, store.read("panel")))
     matrices = {h: read_matrix(store, h) for h in features.HORIZONS}
-    metrics = train_all(spark, matrices, store, PRICE_MODEL, params)
+    metrics = train_all(spark, matrices, store, PRICE_MODEL, params, reuse=False)
     counts["metrics"] = store.write("metrics", metrics)
     _report(spark, store, counts)
     return store.read("metrics")
@@ -86,8 +86,11 @@ def apply_revisions(spark: SparkSession, feed: DataFrame, store: StageStore) ->
 
     The panel stage is replaced by its upserted version (applying the same
     feed again gives the same panel). Releases for places missing from the
-    panel are written to ``unknown_revisions``. Returns the matrix changes.
+    panel are written to ``unknown_revisions``. Price models fitted on the old
+    matrices are no longer current. Returns the matrix changes.
     """
+    from hearthcast.plans.training import PRICE_MODEL
+
     old_panel = store.read("panel")
     old = features.stacked_matrices({h: read_matrix(store, h) for h in features.HORIZONS})
     counts = {
@@ -100,6 +103,8 @@ def apply_revisions(spark: SparkSession, feed: DataFrame, store: StageStore) ->
         {h: spark.read.parquet(old_versions[h]).select(*MATRIX_COLUMNS, features.label_column(h)) for h in features.HORIZONS}
     )
     counts.update(write_matrices(store, store.read("panel")))
+    for h in features.HORIZONS:
+        store.retire(model.model_stage(PRICE_MODEL, h))
     new = features.stacked_matrices({h: read_matrix(store, h) for h in features.HORIZONS})
     counts["matrix_changes"] = store.write("matrix_changes", revisions.matrix_changes(old, new))
     _report(spark, store, counts)

@@ -28,10 +28,11 @@ def _metrics_frame(spark: SparkSession, rows: list[dict], schema: str = METRIC_S
     return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], schema)
 
 
-def _train(spark: SparkSession, data_dir: str, h: int, params: model.BoostParams | None = None) -> model.TrainResult:
+def _train(spark: SparkSession, data_dir: str, h: int, params: model.BoostParams | None = None,
+           reuse: bool = True) -> model.TrainResult:
     store = inputs.store(spark, data_dir)
     matrix = inputs.matrix(spark, data_dir, h)
-    return model.train_horizon(matrix, h, label_column(h), params or model.BoostParams(), store, PRICE_MODEL)
+    return model.train_horizon(matrix, h, label_column(h), params or model.BoostParams(), store, PRICE_MODEL, reuse)
 
 
 def stored_or_trained(spark: SparkSession, data_dir: str, h: int):
@@ -92,16 +93,15 @@ def train_growth_model_10y(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_all(spark: SparkSession, matrices: dict[int, DataFrame], store, name: str = PRICE_MODEL,
-              params: model.BoostParams | None = None) -> DataFrame:
+              params: model.BoostParams | None = None, reuse: bool = True) -> DataFrame:
     """Train every horizon; a failing horizon is reported with its error and does not stop the others."""
     rows = []
     for h in sorted(matrices):
         try:
-            res = model.train_horizon(matrices[h], h, label_column(h), params or model.BoostParams(), store, name)
+            res = model.train_horizon(matrices[h], h, label_column(h), params or model.BoostParams(), store, name, reuse)
             rows.append((h, res.metrics["rmse"], res.metrics["mae"], None))
         except Exception as exc:  # one horizon's failure is part of the result
-            message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            rows.append((h, None, None, message[:500]))
+            rows.append((h, None, None, str(exc).strip() or type(exc).__name__))
     return spark.createDataFrame(rows, "horizon_years int, rmse double, mae double, error string")
 
 
@@ -132,7 +132,7 @@ def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     store = inputs.store(spark, data_dir)
     out = None
     for h in features.HORIZONS:
-        fitted = _train(spark, data_dir, h).model
+        fitted = _train(spark, data_dir, h, reuse=False).model
         model.save_model(store, "roundtrip", h, fitted)
         loaded = model.load_model(store, "roundtrip", h)
         feats = list(scoring.FEATURES)
@@ -214,7 +214,7 @@ EDU_METRIC_SCHEMA = METRIC_SCHEMA + ", error string"
 def train_growth_model_with_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth models with the school index as extra features, one per horizon."""
     joined = panel_with_education(spark, data_dir)
-    store = inputs.store(spark, data_dir)
+    store = inputs.store(spark, data_dir, ("home_values", "campus_results", "district_results"))
     rows = []
     for h in features.HORIZONS:
         m = joined.filter(F.col("horizon_years") == F.lit(h)).select(
@@ -225,8 +225,7 @@ def train_growth_model_with_education(spark: SparkSession, data_dir: str) -> Dat
             res = model.train_horizon(m, h, label_column(h), model.BoostParams(), store, EDUCATION_MODEL)
             rows.append({**res.metrics, "error": None})
         except Exception as exc:  # reported per horizon
-            message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            rows.append({"horizon_years": h, "error": message[:500]})
+            rows.append({"horizon_years": h, "error": str(exc).strip() or type(exc).__name__})
     return _metrics_frame(spark, rows, EDU_METRIC_SCHEMA)
 
 

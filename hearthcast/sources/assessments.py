@@ -145,11 +145,12 @@ def read_csv_directory(spark: SparkSession, folder: str) -> DataFrame:
             .csv(paths)
             .withColumn("source_file", F.col("_metadata.file_name"))
         )
-        frames.append(resolve_year(standardize_columns(df)))
+        standard = standardize_columns(df)
+        missing = [name for name in STANDARD_NAMES if name not in standard.columns]
+        if missing:
+            raise ValueError(f"assessment files without {', '.join(missing)}: {', '.join(paths)}")
+        frames.append(resolve_year(standard))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
-    for name in STANDARD_NAMES:
-        if name not in out.columns:
-            raise ValueError(f"assessment files in {folder} lack a '{name}' column")
     return out

@@ -58,6 +58,17 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         reader.close()
 
 
+def _pointers(spark: SparkSession, path: str) -> list[str]:
+    """Pointer files of a stage and of the stages one level below it."""
+    jvm, fs, _ = _fs(spark, path)
+    found = [fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/{level}{POINTER}")) for level in ("", "*/")]
+    return [status.getPath().toString() for statuses in found for status in statuses or []]
+
+
+#: CSV files have a header line, and JSON lines keep their null fields.
+FORMAT_OPTIONS = {"csv": {"header": "true"}, "json": {"ignoreNullFields": "false"}}
+
+
 class StageStore:
     """Stage tables under one root folder (local, HDFS or object store)."""
 
@@ -83,6 +94,11 @@ class StageStore:
     def commit(self, stage: str, version: str) -> None:
         _write_text(self.spark, f"{self.path(stage)}/{POINTER}", version)
 
+    def retire(self, stage: str) -> None:
+        """Leave the stage, and the stages below it, without a current version; their files stay."""
+        for found in _pointers(self.spark, self.path(stage)):
+            _write_text(self.spark, found, "")
+
     def write(
         self,
         stage: str,
@@ -98,7 +114,7 @@ class StageStore:
         obs = Observation(f"rows_{stage}_{uuid.uuid4().hex[:6]}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         version, folder = self.new_version(stage)
-        writer = observed.write.mode("errorifexists").format(fmt)
+        writer = observed.write.mode("errorifexists").format(fmt).options(**FORMAT_OPTIONS.get(fmt, {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(folder)
@@ -109,4 +125,4 @@ class StageStore:
         folder = self.current(stage)
         if folder is None:
             raise FileNotFoundError(f"stage '{stage}' has not been written under {self.root}")
-        return self.spark.read.format(fmt).load(folder)
+        return self.spark.read.format(fmt).options(**FORMAT_OPTIONS.get(fmt, {})).load(folder)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from hearthcast.functions.numbers import parse_decimal
+
 _PREFIXED = re.compile(r"^m_(\d{4})_(\d{2})_(\d{2})$")
 _PLAIN = re.compile(r"^(\d{4})-(\d{2})(?:-(\d{2}))?$")
 
@@ -92,8 +94,8 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV with any number of month columns.
 
     The header is read first so that every column can be declared as text;
-    month columns are then cast to double with ``try_cast`` after the usual
-    missing-value tokens are nulled. No schema inference pass over the data.
+    month columns are then read as plain decimal numbers, anything else being
+    null. No schema inference pass over the data.
     """
     header = spark.read.option("header", True).csv(path).columns
     schema = StructType([StructField(c, StringType(), True) for c in header])
@@ -104,7 +106,7 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
         ref = F.col(f"`{c}`")
         if c in months:
             clean = F.when(F.trim(ref).isin(*MISSING_TOKENS), None).otherwise(F.trim(ref))
-            cols.append(clean.try_cast("double").alias(c))
+            cols.append(parse_decimal(clean).alias(c))
         elif c in ("RegionID", "SizeRank"):
             cols.append(ref.try_cast("bigint" if c == "RegionID" else "int").alias(c))
         else:

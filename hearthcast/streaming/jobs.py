@@ -84,10 +84,10 @@ def run_request_counts(spark: SparkSession, source: str, schema: StructType, out
     req = _source(spark, source, schema, max_files).dropDuplicates(["request_id"])
     late = (F.unix_micros("received_at") - F.unix_micros("sent_at")) > F.lit(LATE_AFTER_SECONDS * 1_000_000)
     named = F.when(F.col("kind") == "predict", F.when(F.col("city").isNotNull(), 1).otherwise(0)).otherwise(0) + F.when(
-        F.col("kind") == "batch", F.coalesce(F.size(F.filter(F.col("cities"), lambda x: x.isNotNull())), F.lit(0))
+        (F.col("kind") == "batch") & F.col("cities").isNotNull(), F.size(F.filter(F.col("cities"), lambda x: x.isNotNull()))
     ).otherwise(0)
     counts = (
-        req.withColumn("day", F.to_date(F.col("sent_at")))
+        req.withColumn("day", F.date_from_unix_date(F.floor(F.unix_seconds("sent_at") / 86_400).cast("int")))
         .groupBy("day", "kind")
         .agg(
             F.count(F.lit(1)).alias("requests"),
