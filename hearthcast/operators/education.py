@@ -110,6 +110,32 @@ def header_table(frames: dict[str, DataFrame]) -> list[tuple[str, str, str]]:
     return [(src, h, std) for src, df in frames.items() for h, std in header_mapping(df.columns)]
 
 
+def replace_files(rows: DataFrame, downloads: DataFrame) -> DataFrame:
+    """``rows`` with each file in ``downloads`` replaced whole by its latest download; unknown files are added."""
+    latest = downloads.groupBy("source_file").agg(F.max("downloaded_at").alias("downloaded_at"))
+    newest = downloads.join(latest, ["source_file", "downloaded_at"], "left_semi").select(*rows.columns)
+    return rows.join(latest, "source_file", "left_anti").select(*rows.columns).unionByName(newest)
+
+
+def index_changes(old: DataFrame, new: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """City-years that two runs of the index don't share, or whose values differ by more than ``tolerance`` (relative)."""
+    key, values = INDEX_COLUMNS[:2], INDEX_COLUMNS[2:]
+    o = old.select(*key, *[F.col(c).alias(f"old_{c}") for c in values])
+    n = new.select(*key, *[F.col(c).alias(f"new_{c}") for c in values])
+    differs = F.lit(False)
+    for c in values:
+        a, b = F.col(f"old_{c}"), F.col(f"new_{c}")
+        differs = differs | (F.abs(a - b) > F.lit(tolerance) * F.greatest(F.abs(a), F.abs(b)))
+    change = (
+        F.when(F.col("old_enrollment").isNull(), "added")
+        .when(F.col("new_enrollment").isNull(), "removed")
+        .when(differs, "updated")
+    )
+    return o.join(n, key, "full_outer").withColumn("change", change).filter(F.col("change").isNotNull()).select(
+        *key, "change", *[f"{run}_{c}" for c in values for run in ("old", "new")]
+    )
+
+
 def missing_years(index: DataFrame, requested: DataFrame) -> DataFrame:
     """Requested years (column ``year``) with no index row at all."""
     return requested.join(index.select("year").distinct(), "year", "left_anti")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthcast.functions.keys import trim_unicode
+from hearthcast.functions.keys import city_key, trim_unicode
 from hearthcast.functions.symbols import band_label, growth_band
 from hearthcast.session import checkpoint_dir
 
@@ -67,10 +67,12 @@ def growth_quantiles(matrix5: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def city_metros(panel: DataFrame) -> DataFrame:
-    """Metro of each normalised city: trimmed Metro text of its place with the largest RegionID."""
-    places = panel.select("city_norm", "RegionID", "Metro").dropDuplicates(["RegionID"])
-    return places.groupBy("city_norm").agg(
+def city_metros(places: DataFrame) -> DataFrame:
+    """Metro of each normalised city: trimmed Metro text of its place with the largest RegionID.
+
+    ``places`` has a row per place; repeated rows are alike and don't matter.
+    """
+    return places.groupBy(city_key("RegionName").alias("city_norm")).agg(
         trim_unicode(F.max_by("Metro", "RegionID")).alias("metro")
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthcast.operators import features, panel as panel_ops
@@ -95,6 +95,40 @@ def late_revision_audit(feed: DataFrame, allowed_lateness_days: int = ALLOWED_LA
     )
 
 
+def lateness_by_release_week(feed: DataFrame, allowed_lateness_days: int = ALLOWED_LATENESS_DAYS) -> DataFrame:
+    """Releases per UTC week (by its Monday), exact delay percentiles, the largest delay and the late releases.
+
+    Releases are first counted per week and whole second of delay, so the
+    window that finds the percentiles holds a row per second that occurs, not
+    one per release. A release is late beyond the allowed days, to the microsecond.
+    """
+    delay = F.unix_micros("ingested_at") - F.unix_micros("released_at")
+    per_release = feed.groupBy(*RELEASE).agg(F.max(delay).alias("delay")).filter(F.col("released_at").isNotNull())
+    day = F.floor(F.unix_seconds("released_at") / F.lit(86400)).cast("int")
+    monday = F.date_from_unix_date((day - F.pmod(day + 3, F.lit(7))).cast("int"))  # day 0 was a Thursday
+    per_second = per_release.groupBy(
+        monday.alias("week_start"), F.floor(F.col("delay") / F.lit(MICROS_PER_SECOND)).cast("bigint").alias("seconds")
+    ).agg(
+        F.count(F.lit(1)).alias("releases"),
+        F.count_if(F.col("delay") > F.lit(allowed_lateness_days * 86400 * MICROS_PER_SECOND)).alias("late"),
+    )
+    week = Window.partitionBy("week_start")
+    known = F.when(F.col("seconds").isNotNull(), F.col("releases"))
+    counted = per_second.withColumns({
+        "reached": F.sum(known).over(week.orderBy("seconds").rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "total": F.sum(known).over(week),
+    })
+    return counted.groupBy("week_start").agg(
+        F.sum("releases").alias("releases"),
+        *[
+            F.min(F.when(F.col("reached") * 100 >= F.col("total") * p, F.col("seconds"))).alias(f"p{p}_seconds")
+            for p in (50, 90, 99)
+        ],
+        F.max("seconds").alias("max_seconds"),
+        F.sum("late").alias("late_releases"),
+    )
+
+
 def upsert_panel(panel: DataFrame, feed: DataFrame) -> DataFrame:
     """Panel rows with the latest release of their (RegionID, date) applied.
 

@@ -8,12 +8,15 @@ prices), ``campus_results`` and ``district_results`` (assessment rows),
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import city_key
-from hearthcast.operators import education, eligibility, features, mapping, panel, reports, revisions, scoring
+from hearthcast.operators import education, eligibility, features, mapping, panel, reports, revisions, scoring, suggestions
 from hearthcast.plans import inputs
+from hearthcast.sources.assessments import folder_report, read_csv_directory
 from hearthcast.sources.wide import month_columns_frame
 
 # ---------------------------------------------------------------- wide table
@@ -130,7 +133,7 @@ def growth_quantiles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metro_growth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Realised five-year growth per metro and snapshot year."""
-    metros = reports.city_metros(inputs.city_panel(spark, data_dir))
+    metros = reports.city_metros(inputs.eligible(spark, data_dir, dedupe=False))
     return reports.metro_growth_summary(inputs.matrix(spark, data_dir, 5), metros)
 
 
@@ -180,6 +183,26 @@ def city_year_education_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return education.education_index(_assessment_rows(spark, data_dir))
 
 
+def assessment_folder_report(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """Rows and missing columns of every CSV file in each source's folder."""
+    parts = [folder_report(spark, path).select(F.lit(source).alias("source"), "*") for source, path in folders.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def education_index_from_folders(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """The school index of CSV folders by source; a folder with an incomplete file is refused."""
+    frames = {source: read_csv_directory(spark, path) for source, path in folders.items()}
+    return education.education_index(education.standardized_rows(frames))
+
+
+def education_index_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City-years whose school index changes once re-downloaded campus files replace the old ones."""
+    frames = _assessment_frames(spark, data_dir)
+    campus = education.replace_files(frames["campus_results"], inputs.table(spark, data_dir, "campus_redownloads"))
+    new = education.education_index(education.standardized_rows({**frames, "campus_results": campus}))
+    return education.index_changes(city_year_education_index(spark, data_dir), new)
+
+
 def missing_assessment_years(spark: SparkSession, data_dir: str, first: int = 2012, last: int = 2025) -> DataFrame:
     """Requested assessment years without any school index row."""
     requested = spark.range(first, last + 1).select(F.col("id").cast("int").alias("year"))
@@ -221,6 +244,12 @@ def request_validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.validation_errors(inputs.requests(spark, data_dir), inputs.stacked(spark, data_dir))
 
 
+def unknown_city_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most similar known city for every requested name that matches none."""
+    known = inputs.stacked(spark, data_dir).select(F.col("city_norm").alias("city")).distinct()
+    return suggestions.unknown_city_suggestions(inputs.table(spark, data_dir, "forecast_requests"), known)
+
+
 def top_cities_every_year(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """Top cities by predicted growth for every snapshot year and horizon (closed-form scorer)."""
     return scoring.top_every_year(inputs.stand_in_scored(spark, data_dir), k)
@@ -340,6 +369,11 @@ def late_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.late_revision_audit(_feed(spark, data_dir))
 
 
+def revision_lateness_by_release_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of release delays per week of release."""
+    return revisions.lateness_by_release_week(_feed(spark, data_dir))
+
+
 def matrix_refresh_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot matrix rows that change when the revisions are merged into the panel."""
     old = inputs.stacked(spark, data_dir)

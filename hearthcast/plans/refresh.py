@@ -81,6 +81,23 @@ def price_quarantine_refresh(spark: SparkSession, wide: DataFrame, store: StageS
     return store.read("price_quarantine")
 
 
+def export_csv(spark: SparkSession, stages: dict[str, DataFrame], store: StageStore) -> DataFrame:
+    """Write stages as headed CSV files for other tools, and report what was written.
+
+    Training matrices ascend by city and year through their files in name
+    order. Each run writes new versions and then switches to them. Returns a
+    row per stage: its header, its rows, and a matrix's first and last city.
+    """
+    report = []
+    for name, df in stages.items():
+        key = MATRIX_COLUMNS[:2]
+        is_matrix = set(key) <= set(df.columns)
+        rows = store.write(name, df.orderBy(*key) if is_matrix else df, fmt="csv")
+        ends = store.read(name, "csv").agg(F.min(key[0]), F.max(key[0])).first() if is_matrix else (None, None)
+        report.append((name, ",".join(df.columns), rows, *ends))
+    return spark.createDataFrame(report, "stage string, header string, rows bigint, first_city string, last_city string")
+
+
 def apply_revisions(spark: SparkSession, feed: DataFrame, store: StageStore) -> DataFrame:
     """Merge a release feed into the stored panel and replace the stored matrices.
 

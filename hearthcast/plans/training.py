@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hearthcast.operators import education, features, model, scoring
 from hearthcast.operators.features import label_column
 from hearthcast.plans import inputs
+from hearthcast.sources.stages import StageStore
 
 PRICE_MODEL = "growth"
 EDUCATION_MODEL = "growth_with_education"
@@ -236,6 +237,23 @@ def prices_to_models_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices_to_models(spark, inputs.wide(spark, data_dir), inputs.store(spark, data_dir))
 
 
+def stage_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every stage as headed CSV files, the training matrices sorted by city and year."""
+    from hearthcast.plans import jobs
+    from hearthcast.plans.refresh import export_csv
+
+    wide = inputs.wide(spark, data_dir)
+    stages = {
+        "zhvi_tx_metros": inputs.eligible(spark, data_dir).select(*wide.columns),
+        "panel_tx_city_year": jobs.city_month_panel(spark, data_dir),
+        "train_matrix_5y": jobs.snapshot_matrix_5y(spark, data_dir),
+        "train_matrix_10y": jobs.snapshot_matrix_10y(spark, data_dir),
+        "education_tx_city_year": jobs.city_year_education_index(spark, data_dir),
+    }
+    store = inputs.store(spark, data_dir, ("home_values", "campus_results", "district_results"))
+    return export_csv(spark, stages, StageStore(spark, store.path("csv")))
+
+
 def publish_serving_tables(spark: SparkSession, data_dir: str) -> dict[str, int]:
     """Write scored rows (by horizon and year), map layers (by horizon and year) and ranking records (JSON lines)."""
     from hearthcast.plans import jobs
@@ -254,5 +272,5 @@ def metro_forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored-model forecasts against realised growth per horizon, metro and snapshot year."""
     from hearthcast.operators import reports
 
-    metros = reports.city_metros(inputs.city_panel(spark, data_dir))
+    metros = reports.city_metros(inputs.eligible(spark, data_dir, dedupe=False))
     return reports.metro_forecast_summary(model_scored(spark, data_dir), metros)

@@ -120,6 +120,54 @@ def _first_line(spark: SparkSession, file: str) -> str:
         reader.close()
 
 
+def _layouts(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files of a folder by their header; only first lines are read."""
+    files = _hadoop_files(spark, folder, ".csv")
+    if not files:
+        raise FileNotFoundError(f"no CSV files in {folder}")
+    by_line: dict[str, list[str]] = {}
+    for f in files:
+        by_line.setdefault(_first_line(spark, f).lstrip("\ufeff"), []).append(f)
+    return {tuple(_csv(spark).load(paths[0]).columns): paths for paths in by_line.values()}
+
+
+def _csv(spark: SparkSession):
+    return spark.read.format("csv").option("header", True).option("escape", '"').option("multiLine", True)
+
+
+def _read_layout(spark: SparkSession, header: tuple[str, ...], paths: list[str]) -> DataFrame:
+    schema = StructType([StructField(c, StringType(), True) for c in header])
+    return _csv(spark).schema(schema).load(paths).withColumn("source_file", F.col("_metadata.file_name"))
+
+
+def missing_columns(header: tuple[str, ...], file_name: str) -> list[str]:
+    """Required columns that a file lacks, ascending; the year may come from its name instead."""
+    present = {standard for _, standard in header_mapping(list(header))}
+    if re.search(YEAR_IN_NAME, file_name.rsplit(".", 1)[0]):
+        present.add("year")
+    return sorted({*STANDARD_NAMES, "year"} - present)
+
+
+def _incomplete(layouts: dict[tuple[str, ...], list[str]]) -> dict[str, list[str]]:
+    """Missing columns by file name, for every file; the list of a complete file is empty."""
+    names = ((header, path.rsplit("/", 1)[-1]) for header, paths in layouts.items() for path in paths)
+    return {name: missing_columns(header, name) for header, name in names}
+
+
+def folder_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per CSV file of a folder: its data rows, and the required columns it lacks."""
+    layouts = _layouts(spark, folder)
+    files = spark.createDataFrame(list(_incomplete(layouts).items()), "source_file string, missing array<string>")
+    rows = None
+    for header, paths in layouts.items():
+        part = _read_layout(spark, header, paths).select("source_file")
+        rows = part if rows is None else rows.unionByName(part)
+    counts = rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
+    return files.join(counts, "source_file", "left").select(
+        "source_file", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"), "missing"
+    )
+
+
 def read_csv_directory(spark: SparkSession, folder: str) -> DataFrame:
     """Read every ``*.csv`` of a folder, each by its own header, as one standardised table.
 
@@ -127,29 +175,13 @@ def read_csv_directory(spark: SparkSession, folder: str) -> DataFrame:
     grouped by their header line (read from the file system, not the data)
     and each layout is scanned once with an all-text schema. The layouts
     are standardised and unioned by name; ``source_file`` is the file name.
+    A folder with a file that lacks a required column is refused.
     """
-    files = _hadoop_files(spark, folder, ".csv")
-    if not files:
-        raise FileNotFoundError(f"no CSV files in {folder}")
-    layouts: dict[str, list[str]] = {}
-    for f in files:
-        layouts.setdefault(_first_line(spark, f).lstrip("﻿"), []).append(f)
-    frames = []
-    for header_line, paths in layouts.items():
-        header = spark.read.option("header", True).csv(paths[0]).columns
-        schema = StructType([StructField(c, StringType(), True) for c in header])
-        df = (
-            spark.read.option("header", True)
-            .option("escape", '"')
-            .schema(schema)
-            .csv(paths)
-            .withColumn("source_file", F.col("_metadata.file_name"))
-        )
-        standard = standardize_columns(df)
-        missing = [name for name in STANDARD_NAMES if name not in standard.columns]
-        if missing:
-            raise ValueError(f"assessment files without {', '.join(missing)}: {', '.join(paths)}")
-        frames.append(resolve_year(standard))
+    layouts = _layouts(spark, folder)
+    faults = [f"{', '.join(missing)}: {name}" for name, missing in _incomplete(layouts).items() if missing]
+    if faults:
+        raise ValueError(f"assessment files lack columns: {'; '.join(faults)}")
+    frames = [resolve_year(standardize_columns(_read_layout(spark, h, paths))) for h, paths in layouts.items()]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)

@@ -65,8 +65,17 @@ def _pointers(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().toString() for statuses in found for status in statuses or []]
 
 
-#: CSV files have a header line, and JSON lines keep their null fields.
-FORMAT_OPTIONS = {"csv": {"header": "true"}, "json": {"ignoreNullFields": "false"}}
+#: CSV files have a header line and give texts back as they were; JSON lines keep their null fields.
+FORMAT_OPTIONS = {
+    "csv": {
+        "header": "true",
+        "escape": '"',
+        "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+    "json": {"ignoreNullFields": "false"},
+}
 
 
 class StageStore:
