@@ -15,6 +15,8 @@ so a step size of 0.025 moves the ensemble by the same amount per tree as a
 
 from __future__ import annotations
 
+import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -23,7 +25,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.operators.scoring import impute_zero
+from hearthcast.operators.scoring import impute_zero, top_positions
+from hearthcast.session import checkpoint_dir
 from hearthcast.sources.stages import StageStore
 
 TRAIN_FRACTION = 0.7
@@ -236,3 +239,68 @@ def mean_baseline(rows: DataFrame, label: str) -> DataFrame:
         "rows",
         F.sqrt(F.col("_vv") + (F.col("_mv") - F.col("_mu")) * (F.col("_mv") - F.col("_mu"))).alias("baseline_rmse"),
     )
+
+
+# ---------------------------------------------------------------- evaluation
+
+
+def backtest(rows: DataFrame, h: int, label: str, year: int, top: int, params: BoostParams) -> DataFrame:
+    """The ``top`` cities of ``year`` by a model fitted only on outcomes known by then.
+
+    ``rows`` holds every city-year, with a null label where the outcome is
+    unknown. ``market_cagr`` is the mean known growth of all cities of ``year``.
+    """
+    features = feature_columns(rows, label)
+    known = complete_rows(rows).filter(F.col("snapshot_year") + F.lit(h) <= F.lit(year))
+    if known.isEmpty():
+        raise ValueError(f"no {h}-year growth was known in {year}")
+    fitted = fit(known, features, label, params)
+    candidates = rows.filter(F.col("snapshot_year") == F.lit(year)).withColumn("horizon_years", F.lit(h))
+    market = candidates.agg(F.avg(label)).first()[0]
+    return top_positions(model_scorer(fitted, features)(candidates), top).select(
+        "horizon_years",
+        "position",
+        F.col("city_norm").alias("city"),
+        "predicted_cagr",
+        F.col(label).alias("realised_cagr"),
+        F.lit(market).cast("double").alias("market_cagr"),
+    )
+
+
+def errors_by_trees(fitted: PipelineModel, rows: DataFrame) -> list[float]:
+    """RMSE on ``rows`` of the ensemble's first tree, its first two trees, and so on."""
+    assembler, trees = fitted.stages
+    return [math.sqrt(e) for e in trees.evaluateEachIteration(assembler.transform(rows), "squared")]
+
+
+def tune(matrix: DataFrame, label: str, trees, depths) -> list[tuple]:
+    """Choose tree count and depth on the training years alone.
+
+    The earlier training years fit and the later ones check. An ensemble's
+    first trees are the smaller ensemble, so each depth is fitted once, at the
+    largest count. Returns (trees, depth, fit_rows, check_rows, check_rmse,
+    chosen, holdout_rmse) for each setting; the last is the error of the chosen
+    one, fitted on all training years, on the validation years. The fits are
+    many short jobs, so they run side by side.
+    """
+    rows = complete_rows(matrix)
+    features = feature_columns(rows, label)
+    checkpoint_dir(rows.sparkSession)
+    split = split_by_year(rows, year_roles(rows)).checkpoint()
+    train, holdout = (split.filter(F.col("role") == r).drop("role") for r in ("train", "validation"))
+    inner = split_by_year(train, year_roles(train))
+    earlier, later = (inner.filter(F.col("role") == r).drop("role") for r in ("train", "validation"))
+    fit_rows, check_rows = earlier.count(), later.count()
+
+    def errors(depth: int) -> list[float]:
+        return errors_by_trees(fit(earlier, features, label, BoostParams(trees=max(trees), depth=depth)), later)
+
+    with ThreadPoolExecutor(len(depths)) as pool:
+        by_depth = dict(zip(depths, pool.map(errors, depths)))
+    best = min((by_depth[d][t - 1], t, d) for t in trees for d in depths)
+    chosen = fit(train, features, label, BoostParams(trees=best[1], depth=best[2]))
+    value = errors_by_trees(chosen, holdout)[-1]
+    return [
+        (t, d, fit_rows, check_rows, by_depth[d][t - 1], (t, d) == best[1:], value if (t, d) == best[1:] else None)
+        for t in trees for d in depths
+    ]

@@ -8,7 +8,7 @@ features say whether they are imputed.
 
 Requests are answered by joining them to scored matrix rows, never by
 looking rows up one request at a time: the matrix is scored once per
-horizon, rankings are computed once per (horizon, year), and each request
+horizon, every (horizon, year) is ranked once, and each request
 picks its rows by an equi-join. Adaptive execution broadcasts the scored
 side when it is small and splits skewed keys (one city can carry a tenth of
 all named requests).
@@ -22,11 +22,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import city_key
+from hearthcast.session import checkpoint_dir
 
 FEATURES = ("price_level", "price_momentum_3y")
 DEFAULT_HORIZON = 5
 HORIZONS = (5, 10)
 DEFAULT_TOP = 50
+BLOCK = 100
 NO_FEATURES = "No features found for the specified city and year"
 
 Scorer = Callable[[DataFrame], DataFrame]
@@ -95,19 +97,38 @@ def predict_city(requests: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
-def rank_positions(scored: DataFrame, k: int | None) -> DataFrame:
-    """Scored rows with their 1-based rank in each (horizon, year), best first, ties by city.
+def _best_first():
+    return F.col("predicted_cagr").desc_nulls_last(), F.col("city_norm").asc()
 
-    With ``k`` given, only the first ``k`` per group are kept; Spark then
-    applies the limit inside each input partition before the shuffle.
+
+def top_positions(scored: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` scored rows of each (horizon, year) with their 1-based rank, best first, ties by city.
+
+    For a small ``k``: Spark then applies the limit inside each input partition
+    before the shuffle. ``all_positions`` ranks every row.
     """
-    w = Window.partitionBy("horizon_years", "snapshot_year").orderBy(
-        F.col("predicted_cagr").desc_nulls_last(), F.col("city_norm").asc()
-    )
-    out = scored.withColumn("position", F.row_number().over(w))
-    if k is not None:
-        out = out.filter(F.col("position") <= F.lit(k))
-    return out
+    w = Window.partitionBy("horizon_years", "snapshot_year").orderBy(*_best_first())
+    return scored.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= F.lit(k))
+
+
+def all_positions(scored: DataFrame) -> DataFrame:
+    """Every scored row with its 1-based rank in its (horizon, year), best first, ties by city.
+
+    Rows are spread by ranges of the rank order, so one year may span many
+    tasks: a row's rank is its place within its range plus the rows of its year
+    in the ranges before. The ranges come from a sample, so they are fixed by a
+    checkpoint before both are counted.
+    """
+    year = ["horizon_years", "snapshot_year"]
+    checkpoint_dir(scored.sparkSession)
+    spread = scored.repartitionByRange(*year, *_best_first()).withColumn("range", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(*year).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = spread.groupBy(*year, "range").agg(F.count(F.lit(1)).alias("rows"))
+    before = sizes.select(*year, "range", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy(*year, "range").orderBy(*_best_first()))
+    # At most one row per range and per year: safe to broadcast.
+    placed = spread.withColumn("place", place).join(F.broadcast(before), [*year, "range"])
+    return placed.withColumn("position", F.col("before") + F.col("place")).drop("range", "place", "before")
 
 
 def valid_rank_requests(requests: DataFrame) -> DataFrame:
@@ -119,6 +140,10 @@ def valid_rank_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def _block(position):
+    return F.floor((position - 1) / F.lit(BLOCK)).cast("int")
+
+
 def year_sizes(scored: DataFrame) -> DataFrame:
     """Rows per (horizon, snapshot year); at most one row per horizon and calendar year."""
     return scored.groupBy("horizon_years", F.col("snapshot_year").alias("year")).agg(
@@ -129,21 +154,11 @@ def year_sizes(scored: DataFrame) -> DataFrame:
 def rank(requests: DataFrame, scored: DataFrame) -> DataFrame:
     """The top cities of one snapshot year for each valid ranking request.
 
-    Each request is expanded to the positions it asks for (capped by the
-    rows of its year) and joined to the rankings on (horizon, year,
-    position). The rankings are cut at the largest ``top`` any valid request
-    asks for; that number comes from the request log alone, so the cut is
-    known before the matrix is ranked and Spark limits each group inside
-    every input partition before the shuffle.
+    Rankings are cut into blocks of positions. Each request is joined to the
+    blocks it needs, on (horizon, year, block), and its last block is cut at
+    ``top``, so that no request meets rows far beyond those it asks for.
     """
-    req = valid_rank_requests(requests)
-    k = req.agg(F.max("top")).first()[0] or 0
-    # Bounded by the number of horizons times calendar years: safe to broadcast.
-    sizes = F.broadcast(year_sizes(scored))
-    wanted = req.join(sizes, ["horizon_years", "year"], "inner").withColumn(
-        "_n", F.least(F.col("top"), F.col("year_rows"))
-    )
-    ranked = rank_positions(scored, int(min(k, 2**31 - 1))).select(
+    ranked = all_positions(scored).select(
         "horizon_years",
         F.col("snapshot_year").alias("year"),
         "position",
@@ -151,14 +166,14 @@ def rank(requests: DataFrame, scored: DataFrame) -> DataFrame:
         "predicted_cagr",
         "price_level",
         "price_momentum_3y",
+        _block(F.col("position")).alias("block"),
     )
-    positions = wanted.select(
-        "request_id",
-        "horizon_years",
-        "year",
-        F.explode(F.when(F.col("_n") >= 1, F.sequence(F.lit(1), F.col("_n").cast("int")))).alias("position"),
-    )
-    return positions.join(ranked, ["horizon_years", "year", "position"], "inner").select(
+    # Bounded by the number of horizons times calendar years: safe to broadcast.
+    sizes = F.broadcast(year_sizes(scored))
+    wanted = valid_rank_requests(requests).filter(F.col("top") > 0).join(sizes, ["horizon_years", "year"])
+    last = _block(F.least(F.col("top"), F.col("year_rows")))
+    blocks = wanted.select("request_id", "horizon_years", "year", "top", F.explode(F.sequence(F.lit(0), last)).alias("block"))
+    return blocks.join(ranked, ["horizon_years", "year", "block"]).filter(F.col("position") <= F.col("top")).select(
         "request_id",
         F.col("position").cast("int").alias("position"),
         "city",
@@ -242,6 +257,6 @@ def validation_errors(requests: DataFrame, stacked: DataFrame) -> DataFrame:
 
 def top_every_year(scored: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
     """The first ``k`` cities of every (horizon, snapshot year) by predicted growth."""
-    return rank_positions(scored, k).select(
+    return top_positions(scored, k).select(
         "horizon_years", "snapshot_year", F.col("position").cast("int").alias("position"), "city_norm", "predicted_cagr"
     )

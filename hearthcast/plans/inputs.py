@@ -99,3 +99,11 @@ def store(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = ("home_v
     root = data_dir.rstrip("/")
     stamps = [f"{t}={','.join(_files(spark, f'{root}/{t}.parquet'))}" for t in tables]
     return StageStore(spark, f"{store_root(spark)}/{input_tag(root, *stamps)}")
+
+
+def refreshed_store(spark: SparkSession, data_dir: str):
+    """Stage store of the last full refresh of this folder; it stays as it is until the next refresh."""
+    from hearthcast.session import input_tag, store_root
+    from hearthcast.sources.stages import StageStore
+
+    return StageStore(spark, f"{store_root(spark)}/refreshed-{input_tag(data_dir.rstrip('/'))}")

@@ -230,11 +230,45 @@ def train_growth_model_with_education(spark: SparkSession, data_dir: str) -> Dat
     return _metrics_frame(spark, rows, EDU_METRIC_SCHEMA)
 
 
+def _candidates(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
+    """Per horizon, every city-year with its features, and its label where the outcome is known."""
+    feats = features.annual_features(inputs.annual(spark, data_dir))
+    return {h: features.snapshot_rows(feats, h, require_label=False) for h in features.HORIZONS}
+
+
+def point_in_time_backtest(spark: SparkSession, data_dir: str, year: int = 2015, top: int = 50,
+                           params: model.BoostParams | None = None) -> DataFrame:
+    """The cities a model fitted on outcomes known in ``year`` would have picked then, and how they and all cities grew."""
+    parts = [
+        model.backtest(rows, h, label_column(h), year, top, params or model.BoostParams())
+        for h, rows in _candidates(spark, data_dir).items()
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def growth_model_tuning(spark: SparkSession, data_dir: str, trees=(100, 300), depths=(2, 4)) -> DataFrame:
+    """Holdout value of the tree count and depth that do best on later training years, per horizon."""
+    rows = []
+    for h, matrix in inputs.matrices(spark, data_dir).items():
+        rows += [(h, *r) for r in model.tune(matrix, label_column(h), trees, depths)]
+    return spark.createDataFrame(
+        rows, "horizon_years int, trees int, depth int, fit_rows bigint, check_rows bigint, check_rmse double, "
+              "chosen boolean, holdout_rmse double"
+    )
+
+
 def prices_to_models_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chain from the raw wide table to stored matrices, models and a metrics summary."""
     from hearthcast.plans.refresh import prices_to_models
 
-    return prices_to_models(spark, inputs.wide(spark, data_dir), inputs.store(spark, data_dir))
+    return prices_to_models(spark, inputs.wide(spark, data_dir), inputs.refreshed_store(spark, data_dir))
+
+
+def answer_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the whole request log from the matrices and models of the last refresh."""
+    from hearthcast.plans.serving import answer_requests
+
+    return answer_requests(inputs.requests(spark, data_dir), inputs.refreshed_store(spark, data_dir))
 
 
 def stage_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
