@@ -158,7 +158,8 @@ def rank(requests: DataFrame, scored: DataFrame) -> DataFrame:
     blocks it needs, on (horizon, year, block), and its last block is cut at
     ``top``, so that no request meets rows far beyond those it asks for.
     """
-    ranked = all_positions(scored).select(
+    placed = all_positions(scored)
+    ranked = placed.select(
         "horizon_years",
         F.col("snapshot_year").alias("year"),
         "position",
@@ -169,7 +170,7 @@ def rank(requests: DataFrame, scored: DataFrame) -> DataFrame:
         _block(F.col("position")).alias("block"),
     )
     # Bounded by the number of horizons times calendar years: safe to broadcast.
-    sizes = F.broadcast(year_sizes(scored))
+    sizes = F.broadcast(year_sizes(placed))
     wanted = valid_rank_requests(requests).filter(F.col("top") > 0).join(sizes, ["horizon_years", "year"])
     last = _block(F.least(F.col("top"), F.col("year_rows")))
     blocks = wanted.select("request_id", "horizon_years", "year", "top", F.explode(F.sequence(F.lit(0), last)).alias("block"))

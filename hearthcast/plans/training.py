@@ -8,6 +8,9 @@ fitting is deterministic (fixed seed), so reuse gives the same model.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -239,11 +242,14 @@ def _candidates(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
 def point_in_time_backtest(spark: SparkSession, data_dir: str, year: int = 2015, top: int = 50,
                            params: model.BoostParams | None = None) -> DataFrame:
     """The cities a model fitted on outcomes known in ``year`` would have picked then, and how they and all cities grew."""
-    parts = [
-        model.backtest(rows, h, label_column(h), year, top, params or model.BoostParams())
-        for h, rows in _candidates(spark, data_dir).items()
-    ]
-    return parts[0].unionByName(parts[1])
+    rows = _candidates(spark, data_dir)
+
+    def picks(h: int) -> DataFrame:
+        return model.backtest(rows[h], h, label_column(h), year, top, params or model.BoostParams())
+
+    # Fitting is many short jobs, so the horizons run side by side.
+    with ThreadPoolExecutor(len(rows)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(picks, rows))
 
 
 def growth_model_tuning(spark: SparkSession, data_dir: str, trees=(100, 300), depths=(2, 4)) -> DataFrame:

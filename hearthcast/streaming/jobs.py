@@ -141,7 +141,12 @@ def run_request_scoring(spark: SparkSession, source: str, schema: StructType, sc
     write = batch_writer(output)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        write(answers(batch, scored, stacked), batch_id)
+        # The answers use the batch several times; without this, each use would read and de-duplicate it again.
+        batch.persist()
+        try:
+            write(answers(batch, scored, stacked), batch_id)
+        finally:
+            batch.unpersist()
 
     writer = req.writeStream.outputMode("append").foreachBatch(answer)
     return _run(writer, checkpoint)
