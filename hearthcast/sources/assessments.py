@@ -76,6 +76,11 @@ def standardize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+def read_file_name() -> Column:
+    """Name of the file a row was read from; Spark gives it as part of a URI, with a space as ``%20``."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def file_stem(c: Column) -> Column:
     """File name without folders and without its extension."""
     base = F.regexp_extract(c, r"([^/]*)$", 1)
@@ -137,7 +142,7 @@ def _csv(spark: SparkSession):
 
 def _read_layout(spark: SparkSession, header: tuple[str, ...], paths: list[str]) -> DataFrame:
     schema = StructType([StructField(c, StringType(), True) for c in header])
-    return _csv(spark).schema(schema).load(paths).withColumn("source_file", F.col("_metadata.file_name"))
+    return _csv(spark).schema(schema).load(paths).withColumn("source_file", read_file_name())
 
 
 def missing_columns(header: tuple[str, ...], file_name: str) -> list[str]:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from hearthcast.functions.keys import city_key
 from hearthcast.functions.numbers import parse_decimal
 from hearthcast.operators import scoring
-from hearthcast.sources.assessments import header_mapping, resolve_year
+from hearthcast.sources.assessments import header_mapping, read_file_name, resolve_year
 from hearthcast.streaming.sink import batch_writer, read_latest, read_log
 
 LATE_AFTER_SECONDS = 3600
@@ -162,7 +162,7 @@ def read_answers(spark: SparkSession, output: str) -> DataFrame:
 def _assessment_stream(spark: SparkSession, folder: str, schema: StructType, source: str, max_files: int | None):
     df = _source(spark, folder, schema, max_files, fmt="csv")
     if "source_file" not in df.columns:
-        df = df.withColumn("source_file", F.col("_metadata.file_name"))
+        df = df.withColumn("source_file", read_file_name())
     mapping = dict(header_mapping([c for c in df.columns if c != "source_file"]))
     std = df.select(*[F.col(f"`{c}`").alias(mapping.get(c, c)) for c in df.columns])
     std = resolve_year(std)

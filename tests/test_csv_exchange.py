@@ -37,10 +37,12 @@ def test_exported_matrix_ascends_through_its_files(spark, tmp_path):
 def test_each_file_of_a_folder_is_judged_by_its_own_header(spark, tmp_path):
     (tmp_path / "full_2019.csv").write_text(
         'city,enrollment,meets,masters\n"Austin, TX",10,50,20\n"Two\nlines",10,50,20\n"Two\nlines",10,50,20\n')
+    (tmp_path / "again (1) 2021.csv").write_text("city,enrollment,meets,masters\nAustin,10,50,20\n")
     (tmp_path / "no_masters.csv").write_text("city,enrollment,meets\nAustin,10,50\n")
     (tmp_path / "header only (1) 2020.csv").write_text("city,enrollment,meets,masters\n")
     report = jobs.assessment_folder_report(spark, {"files": str(tmp_path)})
     assert sorted(tuple(r) for r in report.collect()) == [
+        ("files", "again (1) 2021.csv", 1, []),
         ("files", "full_2019.csv", 3, []),
         ("files", "header only (1) 2020.csv", 0, []),
         ("files", "no_masters.csv", 1, ["pct_masters", "year"]),
@@ -50,7 +52,8 @@ def test_each_file_of_a_folder_is_judged_by_its_own_header(spark, tmp_path):
 
 
 def test_index_of_complete_folders(spark, tmp_path):
-    (tmp_path / "x_2019.csv").write_text("city,enrollment,meets,masters\nAustin,10,50,20\nAustin,30,70,40\n")
+    # In a URI this name reads "x%202019+a.csv", which seems to hold the year 2020.
+    (tmp_path / "x 2019+a.csv").write_text("city,enrollment,meets,masters\nAustin,10,50,20\nAustin,30,70,40\n")
     row = jobs.education_index_from_folders(spark, {"files": str(tmp_path)}).first()
     assert (row.city_norm, row.year, row.staar_meets, row.enrollment) == ("AUSTIN", 2019, 65.0, 40.0)
     with pytest.raises(FileNotFoundError):
