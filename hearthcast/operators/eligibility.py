@@ -96,14 +96,8 @@ def eligible_places(
     min_months: int = MIN_MONTHS,
     min_group: int = MIN_GROUP,
     state: str = STATE_CODE,
-    dedupe: bool = True,
 ) -> DataFrame:
-    """Wide rows of eligible places, all input columns plus months_observed.
-
-    Identical repeated rows appear once when ``dedupe`` is set. Callers that
-    only aggregate further (such as the annual price series, which is immune
-    to identical copies) can skip that shuffle.
-    """
+    """Wide rows of eligible places, all input columns plus months_observed; copies of a row appear once."""
     passing = passing_row_rules(wide, min_months, state)
     if "Metro" in wide.columns:
         kept = (
@@ -113,9 +107,7 @@ def eligible_places(
             .select("Metro")
         )
         passing = passing.join(kept, on="Metro", how="left_semi")
-    if dedupe:
-        passing = passing.dropDuplicates(["RegionID"])
-    return passing.select(*wide.columns, "months_observed")
+    return passing.dropDuplicates(["RegionID"]).select(*wide.columns, "months_observed")
 
 
 def eligibility_audit(
@@ -196,16 +188,17 @@ def approx_metro_city_counts(wide: DataFrame, exact_below: int = 20, rsd: float
 def duplicate_region_rows(wide: DataFrame) -> DataFrame:
     """Place ids occurring in two or more rows, and whether all copies agree.
 
-    Copies agree when the smallest and the largest whole row of the id are
-    equal under Spark's total ordering, in which null equals null and NaN
-    equals NaN. That is one partial aggregate per id, without comparing
-    copies pairwise.
+    Ids are counted first, from their column alone, so only the rows of ids
+    that repeat are read and shuffled whole. Copies agree when the smallest and
+    the largest row of the id are equal under Spark's total ordering, in which
+    null equals null and NaN equals NaN.
     """
     others = [c for c in wide.columns if c != "RegionID"]
     row = F.expr("struct(" + ", ".join(quote(c) for c in others) + ")")
+    repeated = wide.groupBy("RegionID").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
     return (
-        wide.groupBy("RegionID")
+        wide.join(repeated.select(F.col("RegionID").alias("_id")), F.col("RegionID").eqNullSafe(F.col("_id")), "left_semi")
+        .groupBy("RegionID")
         .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-        .filter(F.col("copies") >= 2)
         .select("RegionID", "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
     )

@@ -8,7 +8,7 @@ adaptive execution to broadcast when it is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import city_key, geo_key
@@ -27,14 +27,10 @@ HEAT_FLOOR = 0.12
 BOUNDS_PAD = 0.2
 
 
-def heat_intensity(ranked: DataFrame, by: list[str], floor: float = HEAT_FLOOR) -> DataFrame:
-    """``min(1, max(0, x / M))`` with ``M = max(floor, largest x of the ranking)``; null x counts as 0."""
+def heat_intensity(largest: Column, floor: float = HEAT_FLOOR) -> Column:
+    """``min(1, max(0, x / M))`` with ``M = max(floor, largest)`` of the ranking; null growth ``x`` counts as 0."""
     x = F.coalesce(F.col("predicted_cagr"), F.lit(0.0))
-    top = ranked.groupBy(*by).agg(F.max(x).alias("_top"))
-    scale = F.greatest(F.lit(floor), F.coalesce(F.col("_top"), F.lit(0.0)))
-    return ranked.join(top, by, "inner").withColumn(
-        "intensity", F.least(F.lit(1.0), F.greatest(F.lit(0.0), x / scale))
-    ).drop("_top")
+    return F.least(F.lit(1.0), F.greatest(F.lit(0.0), x / F.greatest(F.lit(floor), largest)))
 
 
 def with_symbols(df: DataFrame, rate: str = "predicted_cagr") -> DataFrame:
@@ -58,8 +54,12 @@ def attach_coordinates(df: DataFrame, points: DataFrame, name_col: str) -> DataF
 
 
 def map_layer(ranked: DataFrame, points: DataFrame, by: list[str]) -> DataFrame:
-    """Plottable points of rankings: heat intensity, symbols and coordinates."""
-    return with_symbols(attach_coordinates(heat_intensity(ranked, by), points, "city"))
+    """Plottable points of short rankings: heat intensity, symbols and coordinates.
+
+    The largest growth comes from a window over the partitioning that the ranking has already.
+    """
+    heated = ranked.withColumn("intensity", heat_intensity(F.max("predicted_cagr").over(Window.partitionBy(*by))))
+    return with_symbols(attach_coordinates(heated, points, "city"))
 
 
 def bounds(layer: DataFrame, by: list[str], pad: float = BOUNDS_PAD) -> DataFrame:
@@ -155,7 +155,9 @@ def band_rows(ranked: DataFrame) -> DataFrame:
 
 
 def per_request_intensity(ranked: DataFrame) -> DataFrame:
-    return heat_intensity(ranked, ["request_id"]).select("request_id", "position", "intensity")
+    """Heat intensity of rankings of any length, so their largest growth comes from an aggregate, not a window."""
+    top = ranked.groupBy("request_id").agg(F.max("predicted_cagr").alias("_top"))
+    return ranked.join(top, "request_id").select("request_id", "position", heat_intensity(F.col("_top")).alias("intensity"))
 
 
 def top_rows_for_layer(scored: DataFrame, top: int, year: int | None) -> DataFrame:

@@ -1,14 +1,16 @@
 """Named input tables of a data folder, and the shared derived stages.
 
 Every job takes the folder holding the input tables as an argument. The
-helpers here build the common chain once per call: wide table, eligible
-places, panel, annual series and matrices. Each helper returns a lazy
-DataFrame, so a job that uses only part of the chain reads only the
-columns it needs.
+helpers here build the common chain: wide table, eligible
+places, panel, annual series and matrices. Eligible places, annual series
+and matrices are stored once per state of the input files, so that jobs on
+them don't read the raw wide table again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,17 @@ def wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_wide_parquet(spark, f"{data_dir.rstrip('/')}/home_values.parquet")
 
 
-def eligible(spark: SparkSession, data_dir: str, dedupe: bool = True) -> DataFrame:
-    return eligibility.eligible_places(wide(spark, data_dir), dedupe=dedupe)
+def _stored(spark: SparkSession, data_dir: str, stage: str, rows: Callable[[], DataFrame],
+            schema: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
+    """A stage of these home values: the first job that needs it writes it, all later ones read it."""
+    found = store(spark, data_dir)
+    if not found.exists(stage):
+        found.write(stage, rows(), partition_by)
+    return found.read(stage, schema=schema)
+
+
+def eligible(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stored(spark, data_dir, "eligible_wide", lambda: eligibility.eligible_places(wide(spark, data_dir)))
 
 
 def city_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,19 +44,22 @@ def city_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def annual(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Identical repeated wide rows cannot change a max_by, so the annual
-    # series skips the dedupe shuffle of the wide rows, and it is reduced
-    # inside each wide row before anything is shuffled.
-    return panel.annual_from_wide(eligible(spark, data_dir, dedupe=False))
+    return _stored(spark, data_dir, "annual", lambda: panel.annual_from_wide(eligible(spark, data_dir)))
 
 
 def matrix(spark: SparkSession, data_dir: str, h: int) -> DataFrame:
-    return features.snapshot_matrix(annual(spark, data_dir), h)
+    label = features.label_column(h)
+    columns = ["city_norm", "snapshot_year", "price_level", "price_momentum_3y", label]
+    schema = f"city_norm string, snapshot_year int, price_level double, price_momentum_3y double, {label} double"
+    rows = _stored(
+        spark, data_dir, f"matrix_{h}y", lambda: features.snapshot_matrix(annual(spark, data_dir), h),
+        schema, ["snapshot_year"],
+    )
+    return rows.select(*columns)
 
 
 def matrices(spark: SparkSession, data_dir: str, horizons=features.HORIZONS) -> dict[int, DataFrame]:
-    feats = features.annual_features(annual(spark, data_dir), horizons)
-    return {h: features.snapshot_rows(feats, h) for h in horizons}
+    return {h: matrix(spark, data_dir, h) for h in horizons}
 
 
 def stacked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,17 +88,11 @@ def stand_in_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_stacked(stacked(spark, data_dir), {h: stand_in_scorer for h in features.HORIZONS})
 
 
-def _files(spark: SparkSession, path: str) -> list[str]:
-    """Name, length and modification time of every file of a table."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    if fs.exists(hpath):
-        files = fs.listFiles(hpath, True)
-        while files.hasNext():
-            f = files.next()
-            found.append(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}")
-    return sorted(found)
+def _files(spark: SparkSession, path: str) -> str:
+    """A fingerprint of the names, lengths and modification times of a table's files, none of which is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    found = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{found[0]}:{found[1]}"
 
 
 def store(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = ("home_values",)):
@@ -97,7 +105,7 @@ def store(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = ("home_v
     from hearthcast.sources.stages import StageStore
 
     root = data_dir.rstrip("/")
-    stamps = [f"{t}={','.join(_files(spark, f'{root}/{t}.parquet'))}" for t in tables]
+    stamps = [f"{t}={_files(spark, f'{root}/{t}.parquet')}" for t in tables]
     return StageStore(spark, f"{store_root(spark)}/{input_tag(root, *stamps)}")
 
 

@@ -79,7 +79,7 @@ def city_history_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised keys shared by more than one eligible place."""
-    return panel.city_name_collisions(inputs.eligible(spark, data_dir, dedupe=False))
+    return panel.city_name_collisions(inputs.eligible(spark, data_dir))
 
 
 # ------------------------------------------------------------------ features
@@ -133,7 +133,7 @@ def growth_quantiles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metro_growth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Realised five-year growth per metro and snapshot year."""
-    metros = reports.city_metros(inputs.eligible(spark, data_dir, dedupe=False))
+    metros = reports.city_metros(inputs.eligible(spark, data_dir))
     return reports.metro_growth_summary(inputs.matrix(spark, data_dir, 5), metros)
 
 
@@ -319,7 +319,7 @@ def geo_key_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalizer_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible places whose map key differs between matching key and raw name."""
     return mapping.normalizer_disagreement(
-        inputs.eligible(spark, data_dir, dedupe=False), inputs.table(spark, data_dir, "geo_points")
+        inputs.eligible(spark, data_dir), inputs.table(spark, data_dir, "geo_points")
     )
 
 

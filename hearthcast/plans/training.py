@@ -312,5 +312,5 @@ def metro_forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored-model forecasts against realised growth per horizon, metro and snapshot year."""
     from hearthcast.operators import reports
 
-    metros = reports.city_metros(inputs.eligible(spark, data_dir, dedupe=False))
+    metros = reports.city_metros(inputs.eligible(spark, data_dir))
     return reports.metro_forecast_summary(model_scored(spark, data_dir), metros)

@@ -130,8 +130,10 @@ class StageStore:
         self.commit(stage, version)
         return int(obs.get["rows"])
 
-    def read(self, stage: str, fmt: str = "parquet") -> DataFrame:
+    def read(self, stage: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame:
+        """The current version of a stage; one that is partitioned and may be empty needs its ``schema``."""
         folder = self.current(stage)
         if folder is None:
             raise FileNotFoundError(f"stage '{stage}' has not been written under {self.root}")
-        return self.spark.read.format(fmt).options(**FORMAT_OPTIONS.get(fmt, {})).load(folder)
+        reader = self.spark.read.format(fmt).options(**FORMAT_OPTIONS.get(fmt, {}))
+        return (reader.schema(schema) if schema else reader).load(folder)
