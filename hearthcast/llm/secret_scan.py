@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.llm.text import BATCH_ROWS, map_batches
+from hearthcast.llm.text import map_batches
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,512}(?![A-Za-z0-9+/_-])")
 WORD = re.compile(r"[^\W\d_]+")
@@ -100,6 +100,32 @@ def _log_odds(rows: list[tuple[list[str], int]]) -> dict[str, float]:
     }
 
 
+def text_statistics(docs: DataFrame, text_col: str = "text", most: int = 20_000) -> tuple[dict[str, float], frozenset[str]]:
+    """Log-shares of the letter pairs, and a dictionary, from the words a-z of all texts.
+
+    The dictionary holds the ``most`` frequent words of 4 to 12 letters that occur three times or more.
+    """
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words: Counter[str] = Counter()
+        for text in batch.column(0).to_pylist():
+            words.update(re.findall("[a-z]+", (text or "").lower()))
+        parts = Counter({w: n for w, n in words.items() if 4 <= len(w) <= 12})
+        for w, n in words.items():
+            for i in range(len(w) - 1):
+                parts[w[i : i + 2]] += n
+        return pa.RecordBatch.from_arrays([pa.array(parts.keys(), pa.string()), pa.array(parts.values(), pa.int64())], ["part", "n"])
+
+    counted = map_batches(docs.select(text_col), run, "part string, n long").groupBy("part").agg(F.sum("n").alias("n"))
+    is_word = F.length("part") > 2
+    # At most 26 * 26 letter pairs come first, then the most frequent words.
+    rows = counted.where(~is_word | (F.col("n") >= 3)).orderBy(is_word, F.desc("n"), "part").limit(26 * 26 + most).collect()
+    pairs = {r.part: r.n for r in rows if len(r.part) == 2}
+    total = sum(pairs.values())
+    words = [r.part for r in rows if len(r.part) > 2][:most]
+    return {p: math.log(n / total) for p, n in pairs.items()}, frozenset(words)
+
+
 @dataclass
 class SecretModel:
     features: FindingFeatures
@@ -124,21 +150,16 @@ def train_secret_model(
 ) -> SecretModel:
     """Train on at most ``most`` labelled findings: rows of ``find_candidates`` with a ``label`` of 1 (secret) or 0.
 
-    Transitions and the dictionary come from up to ``BATCH_ROWS`` texts of ``docs``.
+    Transitions and the dictionary come from all texts of ``docs``.
     If all labels agree, every finding later gets probability 1: nothing is sorted out.
     """
     order = F.xxhash64(F.lit(seed), "id", "start", "candidate")
     sample = labelled.where("label IN (0, 1)").orderBy(order, "label").limit(most)
     rows = sample.select("candidate", "neighbours", "path", "label").collect()
-    texts = docs.select(text_col).where(F.col(text_col).isNotNull()).limit(BATCH_ROWS).collect()
-    words = Counter(w for (text,) in texts for w in WORD.findall(text.lower()))
-    pairs = Counter(w[i : i + 2] for w, n in words.items() for i in range(len(w) - 1))
-    total = sum(pairs.values())
     features = FindingFeatures(
         _log_odds([(r.neighbours or [], r.label) for r in rows]),
         _log_odds([(re.findall(r"\w+", r.path or ""), r.label) for r in rows]),
-        {p: math.log(n / total) for p, n in pairs.items()},
-        frozenset(w for w, n in words.items() if n >= 3 and 4 <= len(w) <= 12),
+        *text_statistics(docs, text_col),
     )
     if len({r.label for r in rows}) < 2:
         return SecretModel(features, None)

@@ -1,8 +1,10 @@
+import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from hearthcast.llm.secret_scan import candidates, find_candidates, score_findings, train_secret_model
+from hearthcast.llm.secret_scan import candidates, find_candidates, score_findings, text_statistics, train_secret_model
 from tests.llm.helpers import documents
 
 
@@ -38,3 +40,12 @@ def test_forest_tells_secrets_from_checksums(spark):
     assert score_findings(find_candidates(docs.where("false")), model).count() == 0
     one_sided = train_secret_model(labelled.where("label = 1"), docs)
     assert {r.probability for r in score_findings(labelled, one_sided).collect()} == {1.0}
+
+
+def test_statistics_cover_all_texts_and_only_plain_letters(spark):
+    rows = [(None,), ("",), ("ÄÖ 12",), *[("of",)] * 1500, ("Zebra zebra, zebra of",), ("quagga quagga",)]
+    pairs, dictionary = text_statistics(spark.createDataFrame(rows, "text string"))
+    assert dictionary == {"zebra"}
+    # 1501 times "of", four pairs in each of three zebras, five in each of two quaggas
+    assert pairs["of"] == pytest.approx(math.log(1501 / (1501 + 12 + 10)))
+    assert text_statistics(spark.createDataFrame([], "text string")) == ({}, frozenset())
