@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.llm.text import map_batches
+from hearthcast.session import checkpoint_dir
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,512}(?![A-Za-z0-9+/_-])")
 WORD = re.compile(r"[^\W\d_]+")
@@ -100,30 +101,31 @@ def _log_odds(rows: list[tuple[list[str], int]]) -> dict[str, float]:
     }
 
 
-def text_statistics(docs: DataFrame, text_col: str = "text", most: int = 20_000) -> tuple[dict[str, float], frozenset[str]]:
+def text_statistics(docs: DataFrame, text_col: str = "text", most: int = 50_000) -> tuple[dict[str, float], frozenset[str]]:
     """Log-shares of the letter pairs, and a dictionary, from the words a-z of all texts.
 
-    The dictionary holds the ``most`` frequent words of 4 to 12 letters that occur three times or more.
+    The dictionary holds the words of 4 to 12 letters that occur three times or more and make up at least
+    one in ``most`` of all words. So there are ``most`` of them at most, whatever the number of texts.
     """
+    checkpoint_dir(docs.sparkSession)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         words: Counter[str] = Counter()
         for text in batch.column(0).to_pylist():
             words.update(re.findall("[a-z]+", (text or "").lower()))
         parts = Counter({w: n for w, n in words.items() if 4 <= len(w) <= 12})
+        parts[""] = words.total()
         for w, n in words.items():
             for i in range(len(w) - 1):
                 parts[w[i : i + 2]] += n
         return pa.RecordBatch.from_arrays([pa.array(parts.keys(), pa.string()), pa.array(parts.values(), pa.int64())], ["part", "n"])
 
-    counted = map_batches(docs.select(text_col), run, "part string, n long").groupBy("part").agg(F.sum("n").alias("n"))
-    is_word = F.length("part") > 2
-    # At most 26 * 26 letter pairs come first, then the most frequent words.
-    rows = counted.where(~is_word | (F.col("n") >= 3)).orderBy(is_word, F.desc("n"), "part").limit(26 * 26 + most).collect()
-    pairs = {r.part: r.n for r in rows if len(r.part) == 2}
+    counted = map_batches(docs.select(text_col), run, "part string, n long").groupBy("part").agg(F.sum("n").alias("n")).checkpoint()
+    least = max(3, (counted.where("part = ''").agg(F.sum("n")).first()[0] or 0) / most)
+    words = counted.where((F.length("part") > 2) & (F.col("n") >= least)).collect()
+    pairs = {r.part: r.n for r in counted.where(F.length("part") == 2).collect()}
     total = sum(pairs.values())
-    words = [r.part for r in rows if len(r.part) > 2][:most]
-    return {p: math.log(n / total) for p, n in pairs.items()}, frozenset(words)
+    return {p: math.log(n / total) for p, n in pairs.items()}, frozenset(r.part for r in words)
 
 
 @dataclass
