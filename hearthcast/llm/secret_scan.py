@@ -156,7 +156,9 @@ def train_secret_model(
     If all labels agree, every finding later gets probability 1: nothing is sorted out.
     """
     order = F.xxhash64(F.lit(seed), "id", "start", "candidate")
-    sample = labelled.where("label IN (0, 1)").orderBy(order, "label").limit(most)
+    checkpoint_dir(docs.sparkSession)
+    # Written once: the features and the forest both read it.
+    sample = labelled.where("label IN (0, 1)").orderBy(order, "label").limit(most).checkpoint()
     rows = sample.select("candidate", "neighbours", "path", "label").collect()
     features = FindingFeatures(
         _log_odds([(r.neighbours or [], r.label) for r in rows]),
