@@ -3,7 +3,9 @@
 Each micro-batch is written to its own ``batch=<id>`` folder with overwrite,
 so a batch replayed after a failure replaces its own earlier attempt and is
 never counted twice. Keyed results (upserts) are read back as the row of the
-highest batch id per key; append-only results are read back whole.
+highest batch id per key; append-only results are read back whole. ``compact``
+folds the batches so far into one table, so that reads don't grow with the
+number of batches ever run.
 """
 
 from __future__ import annotations
@@ -11,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthcast.sources.stages import StageStore
+
+COMPACTED = "compacted"
 
 def batch_writer(output: str, partition_by: list[str] | None = None):
     """A ``foreachBatch`` function that writes the batch under ``output/batch=<id>``."""
@@ -25,13 +30,31 @@ def batch_writer(output: str, partition_by: list[str] | None = None):
 
 
 def read_log(spark: SparkSession, output: str) -> DataFrame:
-    """Every batch's rows, with the batch id."""
-    return spark.read.option("basePath", output).parquet(f"{output.rstrip('/')}/batch=*")
+    """Every batch's rows, with the batch id; compacted batches have only the rows that were kept."""
+    batches = spark.read.option("basePath", output).parquet(f"{output.rstrip('/')}/batch=*")
+    store = StageStore(spark, output)
+    if not store.exists(COMPACTED):
+        return batches
+    base = store.read(COMPACTED)
+    last = base.agg(F.max("batch")).first()[0]
+    return batches if last is None else base.unionByName(batches.filter(F.col("batch") > F.lit(last)))
+
+
+def _latest(log: DataFrame, key: list[str]) -> DataFrame:
+    others = [c for c in log.columns if c not in key]
+    return log.groupBy(*key).agg(F.max_by(F.struct(*others), "batch").alias("_r")).select(*key, "_r.*")
 
 
 def read_latest(spark: SparkSession, output: str, key: list[str]) -> DataFrame:
     """For each key, the row written by the latest batch."""
+    return _latest(read_log(spark, output), key).drop("batch")
+
+
+def compact(spark: SparkSession, output: str, key: list[str] | None = None) -> int:
+    """Fold all batches so far into one table and return its rows; run it while the stream is stopped.
+
+    With a ``key`` only the latest row of each key is kept. Folded batches are
+    no longer read, and can be removed by retention tooling once no reader has them open.
+    """
     log = read_log(spark, output)
-    cols = [c for c in log.columns if c not in key and c != "batch"]
-    latest = F.max_by(F.struct(*cols), "batch")
-    return log.groupBy(*key).agg(latest.alias("_r")).select(*key, "_r.*")
+    return StageStore(spark, output).write(COMPACTED, _latest(log, key) if key else log)

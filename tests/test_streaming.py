@@ -2,9 +2,10 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
+import pytest
 
 from hearthcast.streaming import jobs as stream_jobs
+from hearthcast.streaming.sink import compact, read_log
 
 FEED = "RegionID long, date string, zhvi double, released_at timestamp, ingested_at timestamp"
 
@@ -13,7 +14,8 @@ def _ts(day, hour=0):
     return dt.datetime(2024, 3, day, hour)
 
 
-def test_latest_values_survive_restarts_and_late_rows(spark, tmp_path):
+@pytest.mark.parametrize("compacted", [False, True])
+def test_latest_values_survive_restarts_late_rows_and_compaction(spark, tmp_path, compacted):
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     waves = [
         [(1, "2024-01-31", 10.0, _ts(1), _ts(1)), (2, "2024-01-31", 20.0, _ts(1), _ts(1))],
@@ -27,6 +29,8 @@ def test_latest_values_survive_restarts_and_late_rows(spark, tmp_path):
     for rows in waves:
         spark.createDataFrame(rows, FEED).write.mode("append").parquet(landing)
         stream_jobs.run_latest_values(spark, landing, schema, out, ckpt)
+        if compacted:
+            assert compact(spark, out, ["RegionID", "date"]) == 2 == read_log(spark, out).count()
     got = {r.RegionID: (r.zhvi, r.versions) for r in stream_jobs.read_latest_values(spark, out).collect()}
     assert got == {1: (11.0, 3), 2: (None, 2)}
 
