@@ -2,7 +2,9 @@
 
 import pytest
 
-from hearthcast.plans import jobs
+from hearthcast.operators import eligibility, features, panel
+from hearthcast.plans import inputs, jobs
+from hearthcast.sources.stages import StageStore
 
 JOBS = [
     "eligible_metro_cities", "city_month_panel", "snapshot_matrix_5y", "city_year_education_index",
@@ -15,11 +17,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+SLOW = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_no_python_and_no_cartesian(spark, small_dir, name):
     plan = _plan(getattr(jobs, name)(spark, small_dir))
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert bad not in plan, f"{name} plans {bad}"
+    assert not [bad for bad in SLOW if bad in plan]
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
@@ -28,15 +32,15 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 
 
 def test_year_filter_reaches_scan_of_stored_matrix(spark, tmp_path, small_dir):
-    from hearthcast.plans import inputs
-    from hearthcast.sources.stages import StageStore
-
     store = StageStore(spark, str(tmp_path / "s"))
     store.write("m5", inputs.matrix(spark, small_dir, 5), partition_by=["snapshot_year"])
     plan = _plan(store.read("m5").filter("snapshot_year = 2015"))
     assert "PartitionFilters: [isnotnull(snapshot_year" in plan
 
 
-def test_state_rule_reaches_the_scan(spark, small_dir):
-    plan = _plan(jobs.eligible_metro_cities(spark, small_dir))
-    assert "EqualTo(State,TX)" in plan and "IsNotNull(Metro)" in plan
+def test_stored_stages_are_built_from_a_filtered_scan(spark, small_dir):
+    eligible = eligibility.eligible_places(inputs.wide(spark, small_dir))
+    for stage in (eligible, features.snapshot_matrix(panel.annual_from_wide(eligible), 5)):
+        plan = _plan(stage)
+        assert "EqualTo(State,TX)" in plan and "IsNotNull(Metro)" in plan
+        assert not [bad for bad in SLOW if bad in plan]
