@@ -1,7 +1,8 @@
 """Finds credentials in texts and sorts out false alarms with a random forest.
 
-Every token of 16 to 512 characters that mixes letters and digits is a candidate. A forest trained
-from labelled findings tells credentials from checksums, serial numbers
+Every token of 16 characters or more that mixes letters and digits is a candidate, and so is
+the value after a credential name such as ``password`` or ``api_key``, whatever its length and
+characters. A forest trained from labelled findings tells credentials from checksums, serial numbers
 and the like by the candidate's length, how ordinary its character transitions
 are, how much of it dictionary words cover, the path it was found under and the
 words beside it.
@@ -24,19 +25,46 @@ from pyspark.sql import functions as F
 from hearthcast.llm.text import map_batches
 from hearthcast.session import checkpoint_dir
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,512}(?![A-Za-z0-9+/_-])")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}(?![A-Za-z0-9+/_-])")
 WORD = re.compile(r"[^\W\d_]+")
 
+#: A credential name in lower case, the rest of its identifier, and what separates it from its value. The identifier
+#: is read up to the next name only, so that a long run of names is read once.
+NAME = "(?:password|passwd|passphrase|pwd|token|secret|key)"
+NAMED = re.compile(rf"""{NAME}(?:(?!{NAME})[\w-])*+[\\"'`*\])]*+(?:\s*+(?P<sign>[:=>]++|is\b)\s*+|[ \t]++)""")
+#: Values in quotes, which may be escaped, end at the same quote in their line.
+QUOTED = re.compile(r"""(["'`])((?:\\.|(?!\1)[^\\\n])++)\1|(\\+["'`])(.+?)\3""")
+#: Other values end at white space, a closing tag or the next ``name=`` of a list.
+PLAIN = re.compile(r"""["'`]*+((?:[^\s&;,<]|[&;,](?![\w.-]++=)|<(?!/))++)""")
+
 #: Characters on either side of a candidate in which its neighbouring words are looked for, and their number.
 REACH, NEIGHBOURS = 60, 3
 
 
+def named_values(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the value after each credential name; punctuation after a value without quotes isn't part of it."""
+    seen = 0
+    # The one letter whose lower case is longer is replaced, so that places stay the same.
+    for name in NAMED.finditer(text.replace("\u0130", "i").lower()):
+        if quoted := QUOTED.match(text, name.end()):
+            yield quoted.span(2 if quoted[2] else 4)
+        # A value may hold further names and signs, as in key=key=key=: they are part of it.
+        elif not (name["sign"] and name.end() < seen) and (plain := PLAIN.match(text, name.end())):
+            seen = plain.end() if name["sign"] else seen
+            value = plain[1].rstrip(".,;&)]}>\"'`") or plain[1]
+            yield plain.start(1), plain.start(1) + len(value)
+
+
 def candidates(text: str | None) -> Iterator[tuple[int, str, list[str]]]:
-    """Start, string and neighbouring words (nearest first, ``<`` before and ``>`` after) of each candidate."""
-    for m in CANDIDATE.finditer(text or ""):
-        before = WORD.findall(text[max(0, m.start() - REACH) : m.start()].lower())[::-1][:NEIGHBOURS]
-        after = WORD.findall(text[m.end() : m.end() + REACH].lower())[:1]
-        yield m.start(), m.group(), [*(f"<{w}" for w in before), *(f">{w}" for w in after)]
+    """Start, string and neighbouring words (nearest first, ``<`` before and ``>`` after) of each candidate.
+
+    A token inside a longer value is a candidate of its own.
+    """
+    text = text or ""
+    for start, end in sorted({*(m.span() for m in CANDIDATE.finditer(text)), *named_values(text)}):
+        before = WORD.findall(text[max(0, start - REACH) : start].lower())[::-1][:NEIGHBOURS]
+        after = WORD.findall(text[end : end + REACH].lower())[:1]
+        yield start, text[start:end], [*(f"<{w}" for w in before), *(f">{w}" for w in after)]
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
@@ -159,7 +187,7 @@ def train_secret_model(
     checkpoint_dir(docs.sparkSession)
     # Written once: the features and the forest both read it.
     sample = labelled.where("label IN (0, 1)").orderBy(order, "label").limit(most).checkpoint()
-    rows = sample.select("candidate", "neighbours", "path", "label").collect()
+    rows = sample.select("neighbours", "path", "label").collect()
     features = FindingFeatures(
         _log_odds([(r.neighbours or [], r.label) for r in rows]),
         _log_odds([(re.findall(r"\w+", r.path or ""), r.label) for r in rows]),

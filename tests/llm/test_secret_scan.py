@@ -26,7 +26,33 @@ def test_candidates_have_their_place_and_neighbours():
     [(start, string, near)] = candidates(text)
     assert text[start : start + len(string)] == string == "abcdef0123456789abc"
     assert near == ["<is", "<key", "<the", ">not"]
-    assert not [*candidates(None)] and not [*candidates("")] and not [*candidates("a1" * 400)]
+    assert not [*candidates(None)] and not [*candidates("")]
+
+
+def test_long_tokens_and_all_values_after_a_credential_name_are_candidates():
+    # All credentials here are made up for the test.
+    for size in (8, 400, 500_000):
+        assert [c[:2] for c in candidates("see " + "a1" * size)] == [(4, "a1" * size)]
+    values = {
+        "password=Tr0ub4dor3": ["Tr0ub4dor3"],
+        "İ DB_PASSWORD: hunter2, then": ["hunter2"],
+        'config["api_key"] = "only letters here"': ["only letters here"],
+        r'{\"secret\": \"p@ss,w0rd\"}': ["p@ss,w0rd"],
+        r"token => 'it\'s'": [r"it\'s"],
+        "login --password hunter2": ["hunter2"],
+        "Server=a;Password=x!;Token=y;User=z": ["x!", "y"],
+        "<password>x<y</password>": ["x<y"],
+        "secret key: abc": ["key:", "abc"],
+        "pwd=abcdefgh12345678$": ["abcdefgh12345678", "abcdefgh12345678$"],
+        'the password="" and a keyboard': [],
+    }
+    assert {text: [c[1] for c in candidates(text)] for text in values} == values
+    assert all(text[start:].startswith(string) for text in values for start, string, _ in candidates(text))
+
+
+def test_runs_of_names_are_read_once():
+    assert [len(c[1]) for c in candidates("key=" * 200_000)] == [4 * 199_999]
+    assert not [*candidates("key" * 200_000)]
 
 
 def test_forest_tells_secrets_from_checksums(spark):
