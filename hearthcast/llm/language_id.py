@@ -89,11 +89,11 @@ def _cluster(vectors: np.ndarray, k: int, rng: np.random.Generator, rounds: int
     return centres
 
 
-def fit(texts: list[str], languages: list[str], clusters: int = 4, slack: float = 0.5, seed: int = 42) -> LanguageModel:
+def fit(texts: list[str], languages: list[str], clusters: int = 4, slack: float = 0.4, seed: int = 42) -> LanguageModel:
     """Fit centroids on labelled texts; those without a letter are left out.
 
-    A text is accepted down to ``slack`` times the least cosine that training
-    texts of up to its length have with their nearest centroid.
+    A text is accepted down to ``slack`` times the median cosine that
+    training texts of about its length have with their nearest centroid.
     """
     pairs = [(t, la) for t, la in zip(texts, languages) if has_letter(t)]
     if not pairs:
@@ -109,11 +109,24 @@ def fit(texts: list[str], languages: list[str], clusters: int = 4, slack: float
         model.languages += [language] * len(centres)
     model.centroids = np.concatenate(centroids)
     nearest, bands = (vectors @ model.centroids.T).max(axis=1), _length_band(counts)
-    # The longer a text, the closer it is to a centroid, so lengths not seen in training take the bound below them.
-    model.least = np.array([slack * nearest[bands <= b].min(initial=1) if (bands <= b).any() else 0 for b in range(40)])
+    model.least = np.array([slack * _usual_cosine(nearest, bands, b) for b in range(40)])
     return model
 
 
+def _usual_cosine(nearest: np.ndarray, bands: np.ndarray, band: int, enough: int = 20) -> float:
+    """The median cosine of a length band, or the least one if there are fewer than ``enough`` texts up to it.
+
+    A median holds still when a few texts are odd or labelled wrongly. The longer
+    a text, the closer it is to a centroid, so a band with few texts is filled from the next
+    shorter ones, never from longer ones, which would ask too much of it.
+    """
+    for lowest in range(band, -1, -1):
+        found = nearest[(bands >= lowest) & (bands <= band)]
+        if len(found) >= enough:
+            return float(np.median(found))
+    return float(found.min()) if len(found) else 0.0
+
+
 def training_rows(docs: DataFrame, chosen: Column, id_col: str, text_col: str, label_col: str, per_language: int):
     """Texts and labels of about ``per_language`` rows of each language, picked by the hash of their id."""
     labelled = docs.where(chosen & F.col(label_col).isNotNull() & F.col(text_col).isNotNull())

@@ -25,6 +25,17 @@ def test_texts_unlike_any_language_and_odd_texts(spark, small_dir):
     assert drop_unknown_languages(docs, model).count() >= 0.99 * docs.count()
 
 
+def test_long_texts_of_a_language_that_was_not_taught_are_rejected(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("lang IS NOT NULL")
+    for language in ("en", "de", "fr", "es"):
+        model = train_language_model(docs, F.col("lang") != language)
+        foreign = docs.where((F.col("lang") == language) & (F.char_length("text") >= 1000))
+        # Some texts are close to two languages.
+        assert foreign.count() >= 10 and drop_unknown_languages(foreign, model).count() <= 0.05 * foreign.count()
+        taught = docs.where(F.col("lang") != language)
+        assert drop_unknown_languages(taught, model).count() >= 0.99 * taught.count()
+
+
 def test_long_texts_are_counted_whole():
     text = "abc déf " * (CHUNK // 4)
     short = gram_counts("abc déf " * 2).astype(int) - gram_counts("abc déf ")
