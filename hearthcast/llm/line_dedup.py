@@ -32,17 +32,20 @@ def drop_repeated_lines(
     (before dropping) and ``n_dropped``.
 
     A null or empty text is one empty line and comes back as an empty text.
-    Rows that share an id count as one document. Rows without an id don't
+    Rows that share an id count as one document, but each loses only lines of its own text. Rows without an id don't
     count, and keep all their lines.
     """
     checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.struct("*").alias("row"))
-    split = F.split(F.coalesce(F.col("row")[text_col], F.lit("")), "\n")
+    text = F.coalesce(F.col("row")[text_col], F.lit(""))
+    split = F.split(text, "\n")
+    # The hash tells rows with the same id apart; it is taken once per text, before the lines are exploded.
     keyed = (
-        rows.select(F.col("row")[id_col].alias("line_doc"), F.posexplode(split).alias("pos", "line"))
-        .select("line_doc", "pos", lower_ascii(F.btrim("line", F.lit(SPACE))).alias("key"))
+        rows.select("row", F.xxhash64(text).alias("line_text"))
+        .select(F.col("row")[id_col].alias("line_doc"), "line_text", F.posexplode(split).alias("pos", "line"))
+        .select("line_doc", "line_text", "pos", lower_ascii(F.btrim("line", F.lit(SPACE))).alias("key"))
         .where((F.char_length("key") >= min_chars) & F.col("line_doc").isNotNull())
-        .select("line_doc", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
+        .select("line_doc", "line_text", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
     )
     # Written once, so that the join below shuffles both of its sides and can split a hot line.
     repeated = (
@@ -55,12 +58,11 @@ def drop_repeated_lines(
     dropped = (
         keyed.join(repeated, ["h1", "h2"])
         .where(F.col("line_doc") < F.col("keeper"))
-        .groupBy("line_doc")
-        .agg(F.collect_list("pos").alias("dropped"))
-    )
-    joined = rows.join(dropped, F.col("row")[id_col] == F.col("line_doc"), "left").select(
-        "row", "dropped", split.alias("lines")
+        .groupBy("line_doc", "line_text")
+        .agg(F.collect_set("pos").alias("dropped"))
     )
+    own = (F.col("row")[id_col] == F.col("line_doc")) & (F.xxhash64(text) == F.col("line_text"))
+    joined = rows.join(dropped, own, "left").select("row", "dropped", split.alias("lines"))
     n_lines = F.size("lines")
     stay = F.array_except(F.sequence(F.lit(0), n_lines - 1), "dropped")
     kept = F.when(F.col("dropped").isNull(), F.coalesce(F.col("row")[text_col], F.lit(""))).otherwise(

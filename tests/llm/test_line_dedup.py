@@ -21,6 +21,13 @@ def test_two_documents_are_too_few_however_often_they_repeat_a_line(spark):
     assert got[0]["line_report"]["n_dropped"] == 0 and got[1]["text"] == MENU
 
 
+def test_rows_with_the_same_id_lose_only_their_own_lines(spark):
+    texts = [f"{MENU}\nfirst", "clean\nsecond", f"third\n{MENU}", f"third\n{MENU}", MENU, MENU]
+    docs = documents(spark, texts).withColumn("doc_id", F.expr("CASE WHEN doc_id < 4 THEN 0 ELSE doc_id END"))
+    rows = drop_repeated_lines(docs).where("doc_id = 0").select("text", "line_report.*").collect()
+    assert sorted(map(tuple, rows)) == [("clean\nsecond", 2, 0), ("first", 2, 1), ("third", 2, 1), ("third", 2, 1)]
+
+
 def test_nulls_empty_texts_and_other_columns(spark):
     docs = documents(spark, [None, "", MENU, MENU, MENU]).withColumns(
         {"h1": F.lit("x"), "pos": F.lit(None).cast("int"), "lines": F.col("doc_id"), "dropped": F.lit(1)}
