@@ -36,18 +36,25 @@ def lower_ascii(column: Column) -> Column:
     )
 
 
-def map_batches(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType
+def map_streams(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
 ) -> DataFrame:
-    """Apply ``function`` to Arrow batches of at most ``BATCH_ROWS`` rows inside the tasks."""
+    """Apply ``function`` to each task's stream of Arrow batches of at most ``BATCH_ROWS`` rows."""
     conf = rows.sparkSession.conf
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(conf.get(key)) <= BATCH_ROWS:
         conf.set(key, str(BATCH_ROWS))
+    return rows.mapInArrow(function, schema)
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType
+) -> DataFrame:
+    """Apply ``function`` to Arrow batches of at most ``BATCH_ROWS`` rows inside the tasks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 yield function(batch)
 
-    return rows.mapInArrow(run, schema)
+    return map_streams(rows, run, schema)
