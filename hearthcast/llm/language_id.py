@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.llm.text import map_batches
+from hearthcast.llm.text import map_batches, sampled
 
 #: Hash buckets of the two-byte groups, and as many of the three-byte groups.
 BUCKETS = 2048
@@ -130,10 +130,10 @@ def _usual_cosine(nearest: np.ndarray, bands: np.ndarray, band: int, enough: int
 def training_rows(docs: DataFrame, chosen: Column, id_col: str, text_col: str, label_col: str, per_language: int):
     """Texts and labels of about ``per_language`` rows of each language, picked by the hash of their id."""
     labelled = docs.where(chosen & F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-    share = F.lit(0)
+    picked, key = F.lit(False), F.xxhash64(F.lit("language sample"), id_col)
     for r in labelled.groupBy(label_col).count().collect():
-        share = F.when(F.col(label_col) == r[0], int(min(1, per_language / r["count"]) * 2**20)).otherwise(share)
-    rows = labelled.where(F.pmod(F.xxhash64(F.lit("language sample"), id_col), F.lit(2**20)) < share)
+        picked = F.when(F.col(label_col) == r[0], sampled(key, per_language, r["count"])).otherwise(picked)
+    rows = labelled.where(picked)
     return [tuple(r) for r in rows.select(id_col, text_col, label_col).collect()]
 
 

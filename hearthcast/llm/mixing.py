@@ -62,9 +62,12 @@ def mix_sources(
     most: int = 2,
     short_words: int = 50,
     seed: int = 42,
+    row_cols: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per row of ``docs``: its id, ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` words.
 
+    ``row_cols`` of ``docs`` follow, for telling rows with the same id apart.
+
     See ``source_targets`` for the targets. ``taken`` is ``copies`` times the size;
     a source's sum is off its target by half a document at most. Within a source a
     document's inclusion probability is proportional to ``size / (size + short_words)``,
@@ -75,7 +78,7 @@ def mix_sources(
     """
     checkpoint_dir(docs.sparkSession)
     sized = docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")
+        F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), *row_cols
     ).checkpoint()
     chance = F.col("size") / (F.col("size") + short_words)
     sums = sized.groupBy("source").agg(
@@ -112,7 +115,7 @@ def mix_sources(
     copies = F.when(F.col("size") > 0, F.col("whole") + F.col("drawn")).otherwise(0).cast("long")
     return clear.union(edge).select(
         F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"),
-        (copies * F.col("size")).alias("taken"),
+        (copies * F.col("size")).alias("taken"), *row_cols,
     )
 
 

@@ -36,6 +36,14 @@ def lower_ascii(column: Column) -> Column:
     )
 
 
+def sampled(key: Column, wanted: int, of: int) -> Column:
+    """Whether a row is among about ``wanted`` of ``of`` rows, by ``key``, a 64-bit hash.
+
+    All bits of the hash count, so that no table is so large that nothing of it is picked.
+    """
+    return F.lit(True) if wanted >= of else key < F.lit(wanted * 2**64 // of - 2**63)
+
+
 def map_streams(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType
 ) -> DataFrame:

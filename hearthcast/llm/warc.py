@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.llm.text import map_batches
+from hearthcast.llm.text import map_batches, sampled
 from hearthcast.session import checkpoint_dir
 
 #: Starts the skippable frame that holds an archive's dictionary.
@@ -127,8 +127,7 @@ def write_archives(
     same_page = (F.col("id") == F.col("revisit_id")) & (F.sha1("payload") == F.col("digest"))
     marked = rows.join(revisits, same_page, "left").select("id", "url", "payload", "first")
 
-    share = min(1.0, SAMPLE_ROWS / max(1, rows.count()))
-    picked = rows.where(F.pmod(F.xxhash64(F.lit("dictionary"), "id", "url"), F.lit(2**20)) < int(share * 2**20))
+    picked = rows.where(sampled(F.xxhash64(F.lit("dictionary"), "id", "url"), SAMPLE_ROWS, rows.count()))
     sample = picked.select("id", "url", F.substring("payload", 1, SAMPLE_BYTES)).limit(2 * SAMPLE_ROWS).collect()
     texts = [record(i, u, bytes(p), hashlib.sha1(p).hexdigest(), None, date) for i, u, p in sample]
     dictionary = spark.sparkContext.broadcast(build_dictionary(texts))

@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.llm import jobs
 from hearthcast.llm.language_id import CHUNK, drop_unknown_languages, gram_counts, predict_language, train_language_model
+from hearthcast.llm.text import sampled
 from tests.llm.helpers import by_id, documents
 
 
@@ -47,3 +48,11 @@ def test_no_rows_to_learn_from(spark):
     model = train_language_model(docs, F.lit(True))
     assert {r.lang_pred for r in predict_language(docs, model).collect()} == {"und"}
     assert predict_language(docs.where("false"), model).count() == 0
+
+
+def test_samples_of_huge_tables_are_not_empty(spark):
+    # Evenly spread hashes, as the first 3,000 of a million million rows would have.
+    rows = 10**12
+    keys = spark.range(3000).select((F.col("id") * (2**64 // rows) - F.lit(2**63 - 1) - 1).alias("key"))
+    assert keys.where(sampled(F.col("key"), 800, rows)).count() in (800, 801)
+    assert keys.where(sampled(F.col("key"), 5, 5)).count() == 3000
