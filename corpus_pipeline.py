@@ -21,10 +21,25 @@ from hearthcast.llm.near_dedup import near_copies
 from hearthcast.session import checkpoint_dir
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids of ``dropped``; rows without an id stay."""
-    ids = dropped.select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(ids, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+def _new_column(docs: DataFrame, name: str) -> str:
+    """``name``, longer if ``docs`` has such a column."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number per row, as ids may repeat, and the column's name.
+
+    Documents are read from Parquet, so each read gives a row the same number.
+    """
+    row = _new_column(docs, "row_number")
+    return docs.withColumn(row, F.monotonically_increasing_id()), row
+
+
+def _without(docs: DataFrame, dropped: DataFrame, row: str) -> DataFrame:
+    """``docs`` without the rows whose numbers are in ``dropped``, and without the numbers."""
+    return docs.join(dropped.select(row), row, "left_anti").drop(row)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,26 +49,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without lines that many of them share; a text may become empty."""
-    kept = drop_repeated_lines(docs).drop("line_report")
+    report = _new_column(docs, "line_report")
+    kept = drop_repeated_lines(docs, report=report).drop(report)
     return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    return _without(docs, near_copies(docs).where("doc_id <> component_id"))
+    """The first document of each group of near copies."""
+    docs, row = _numbered(docs)
+    return _without(docs, near_copies(docs, row).where(F.col(row) != F.col("component_id")), row)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
-    return _without(docs, benchmark_passages(docs, benchmark).where(F.size("hit") > 0))
+    docs, row = _numbered(docs)
+    return _without(docs, benchmark_passages(docs, benchmark, row).where(F.size("hit") > 0), row)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the mix takes, and in how many ``copies``."""
-    copies = mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("copies"))
-    taken = copies.where("copies > 0")
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("mixed_id"))).drop("mixed_id")
+    """The documents that the mix takes, and in how many ``copies``, which replaces a column of that name."""
+    docs, row = _numbered(docs.drop("copies"))
+    taken = mix_sources(docs, row_cols=(row,)).where("copies > 0").select(row, "copies")
+    return docs.join(taken, row).drop(row)
 
 
 STAGES = [

@@ -293,7 +293,9 @@ def tune(matrix: DataFrame, label: str, trees, depths) -> list[tuple]:
     fit_rows, check_rows = earlier.count(), later.count()
 
     def errors(depth: int) -> list[float]:
-        return errors_by_trees(fit(earlier, features, label, BoostParams(trees=max(trees), depth=depth)), later)
+        found = errors_by_trees(fit(earlier, features, label, BoostParams(trees=max(trees), depth=depth)), later)
+        # Partial sums merge in any order; their last digits must not decide between equal settings.
+        return [round(e, 12) for e in found]
 
     with ThreadPoolExecutor(len(depths)) as pool:
         by_depth = dict(zip(depths, pool.map(errors, depths)))

@@ -38,7 +38,7 @@ def test_too_few_years_to_split_are_an_error(spark, years):
 
 def test_store_follows_each_of_its_tables(spark, small_dir, tmp_path):
     for table in ("home_values", "campus_results"):
-        shutil.copy(f"{small_dir}/{table}.parquet", tmp_path / f"{table}.parquet")
+        shutil.copyfile(f"{small_dir}/{table}.parquet", tmp_path / f"{table}.parquet")
     both = ("home_values", "campus_results")
     prices, education = inputs.store(spark, str(tmp_path)).root, inputs.store(spark, str(tmp_path), both).root
     assert inputs.store(spark, str(tmp_path), both).root == education

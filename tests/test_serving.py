@@ -100,6 +100,7 @@ def test_tuning_ignores_validation_labels_but_for_the_holdout_error(spark, small
     moved = matrix.selectExpr("city_norm", "snapshot_year", "price_level", "price_momentum_3y",
                               f"if(snapshot_year = {last}, y_cagr_5y + 1, y_cagr_5y) AS y_cagr_5y")
     a, b = (model.tune(m, "y_cagr_5y", (1, 3), (1, 2)) for m in (matrix, moved))
-    assert [r[:6] for r in a] == [r[:6] for r in b]
+    assert [(*r[:4], r[5]) for r in a] == [(*r[:4], r[5]) for r in b]
+    assert [r[4] for r in a] == pytest.approx([r[4] for r in b], abs=1e-9)
     assert sum(r[5] for r in a) == 1 and [r[6] is not None for r in a] == [r[5] for r in a]
     assert max(r[6] or 0 for r in b) > max(r[6] or 0 for r in a)

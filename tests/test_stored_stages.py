@@ -16,7 +16,7 @@ def own_dir(small_dir, tmp_path):
         try:
             shutil.copytree(source, tmp_path / f"{name}.parquet")
         except NotADirectoryError:
-            shutil.copy(source, tmp_path / f"{name}.parquet")
+            shutil.copyfile(source, tmp_path / f"{name}.parquet")
     return str(tmp_path)
 
 
