@@ -134,6 +134,8 @@ def fit(
     found_in = np.zeros(BUCKETS, dtype=int)
     for b in buckets:
         found_in[np.unique(b)] += 1
+    # The padding stays a zero vector, as scoring takes it.
+    found_in[word_buckets([b""])] = 0
     model.embedding[found_in < RARE] = 0
     tuned = [model.embedding, *model.filters.values(), model.bias, model.output]
     squares = [np.full(p.shape, 1e-6) for p in tuned]

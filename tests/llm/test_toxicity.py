@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +36,21 @@ def test_held_out_texts(model):
     assert sum(right) >= 0.97 * len(right)
 
 
+def plain_evidence(model, text):
+    """The network as training runs it: padded vectors, filters, maxima, one output."""
+    padded = (toxicity.words(text) or [b""]) + [b""] * (max(toxicity.WIDTHS) - 1)
+    vectors = model.embedding[toxicity.word_buckets(padded)].mean(axis=1)
+    n = len(padded) - max(toxicity.WIDTHS) + 1
+    answers = [sum(vectors[j : n + j] @ model.filters[w, j] for j in range(w)).max(axis=0) for w in toxicity.WIDTHS]
+    return np.maximum(np.concatenate(answers) + model.bias, 0) @ model.output + model.offset
+
+
+def test_scoring_runs_the_network_that_was_trained(model):
+    texts = [t for t, *_ in sample(100, 4)] + ["", "grumbolos", "one grumbola"]
+    got = model.evidence(texts, model.tables())[0]
+    assert np.abs(got - [plain_evidence(model, t) for t in texts]).max() < 1e-4
+
+
 def test_whole_text_counts(model, monkeypatch):
     clean = "house tree river " * 3000
     texts = [clean, clean + "grumbolos", None, "", "?"]
