@@ -16,4 +16,4 @@ Layout:
               landing assessment files.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

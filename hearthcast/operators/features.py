@@ -119,6 +119,22 @@ def snapshot_year_slice(stacked: DataFrame, year: int, city: str | None = None)
     return out
 
 
+def latest_known(rows: DataFrame, index: DataFrame, max_age: int = 3) -> DataFrame:
+    """City-years of ``rows`` with the latest school index entry known by then, at most ``max_age`` years old.
+
+    Each entry is offered to the years it may serve, so the lookup is an equality join however the
+    years lie. An entry is taken whole; without one, its columns are null and the row stays.
+    """
+    values = ("edu_index", "staar_meets", "staar_masters", "enrollment")
+    serves = F.explode(F.sequence("year", F.col("year") + max_age))
+    offered = index.select("city_norm", F.struct(F.col("year").alias("index_year"), *values).alias("entry"), serves.alias("year"))
+    latest = offered.groupBy("city_norm", "year").agg(F.max_by("entry", "entry.index_year").alias("entry"))
+    age = F.col("year") - F.col("entry.index_year")
+    return rows.select("city_norm", "year").join(latest, ["city_norm", "year"], "left").select(
+        "city_norm", "year", "entry.index_year", age.alias("age_years"), *(f"entry.{v}" for v in values)
+    )
+
+
 def join_covariates(stacked: DataFrame, index: DataFrame) -> DataFrame:
     """Stacked matrix rows with the school index joined on (city_norm, snapshot_year = year).
 

@@ -8,6 +8,8 @@ adaptive execution to broadcast when it is small.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,6 +125,34 @@ def search_coordinates(requests: DataFrame, points: DataFrame) -> DataFrame:
     return req.join(points.select("geo_key", "lat", "lon"), "geo_key", "inner").select("request_id", "geo_key", "lat", "lon")
 
 
+def map_cells(scored: DataFrame, points: DataFrame, zooms: range = range(6, 11)) -> DataFrame:
+    """Markers per web-map tile at each zoom: how many, their mean place and growth, and the city that grows most.
+
+    Markers are counted into the tiles of the deepest zoom once; a tile of any other zoom sums up the tiles inside it.
+    Cities without a point are left out, as are points that web maps can't show.
+    """
+    deepest = max(zooms)
+    n, pi = 2**deepest, math.pi
+    shown = points.where("abs(lat) <= 85 AND lon >= -180 AND lon < 180 AND NOT isnan(lat) AND NOT isnan(lon)")
+    tile_y = (1 - F.asinh(F.tan(F.radians("lat"))) / pi) / 2
+    tiles = shown.select(
+        F.col("geo_key").alias("city_norm"), "lat", "lon",
+        F.floor(n * (F.col("lon") + 180) / 360).cast("int").alias("x"), F.floor(n * tile_y).cast("int").alias("y"),
+    )
+    keys = ["horizon_years", F.col("snapshot_year").alias("year"), "x", "y"]
+    first = F.min(F.struct((-F.col("predicted_cagr")).alias("falling"), "city_norm")).alias("top")
+    sums = [F.sum(c).alias(c) for c in ("lat", "lon", "predicted_cagr")]
+    cells = scored.join(tiles, "city_norm").groupBy(*keys).agg(F.count(F.lit(1)).alias("markers"), *sums, first)
+    zoom = F.explode(F.array(*(F.lit(z) for z in zooms)))
+    levels = cells.withColumn("zoom", zoom).withColumns({c: F.expr(f"shiftright({c}, {deepest} - zoom)") for c in ("x", "y")})
+    merged = levels.groupBy("horizon_years", "year", "zoom", "x", "y").agg(F.sum("markers").alias("markers"), *sums, F.min("top").alias("top"))
+    return merged.select(
+        "horizon_years", "year", "zoom", "x", "y", "markers",
+        *((F.col(c) / F.col("markers")).alias(name) for c, name in (("lat", "lat"), ("lon", "lon"), ("predicted_cagr", "mean_cagr"))),
+        F.col("top.city_norm").alias("top_city"),
+    )
+
+
 def report_rows(ranked: DataFrame) -> DataFrame:
     """Ranking answers as the report table shows them."""
     return ranked.select(

@@ -141,6 +141,21 @@ def upsert_panel(panel: DataFrame, feed: DataFrame) -> DataFrame:
     return joined.withColumn("zhvi", F.when(F.col("_hit"), F.col("_new")).otherwise(F.col("zhvi"))).drop("_new", "_hit")
 
 
+def changed_values(panel: DataFrame, feed: DataFrame) -> DataFrame:
+    """``RegionID``, ``date``, ``year`` and new ``zhvi`` of panel months whose latest release has another value."""
+    latest = latest_values(feed).select(*KEY, F.col("zhvi").alias("_new"))
+    joined = panel.select(*KEY, "year", "zhvi").join(latest, KEY)
+    changed = joined.where(~F.col("zhvi").eqNullSafe(F.col("_new")))
+    return changed.select(*KEY, "year", F.col("_new").alias("zhvi")).distinct()
+
+
+def with_changes(panel: DataFrame, changes: DataFrame) -> DataFrame:
+    """``panel`` with the values of ``changed_values`` in place; columns and row count stay."""
+    new = changes.select(*KEY, F.col("zhvi").alias("_new"), F.lit(True).alias("_hit"))
+    value = F.when(F.col("_hit"), F.col("_new")).otherwise(F.col("zhvi"))
+    return panel.join(new, KEY, "left").withColumn("zhvi", value).select(*panel.columns)
+
+
 def unknown_place_revisions(panel: DataFrame, feed: DataFrame) -> DataFrame:
     """Releases whose place id is not in the panel."""
     places = panel.select("RegionID").distinct()

@@ -131,6 +131,27 @@ def all_positions(scored: DataFrame) -> DataFrame:
     return placed.withColumn("position", F.col("before") + F.col("place")).drop("range", "place", "before")
 
 
+def with_ranges(forecasts: DataFrame, tenths: int = 9) -> DataFrame:
+    """Forecasts with the range that holds ``tenths`` tenths of outcomes like those of the calibration rows.
+
+    ``forecasts`` has ``realised_cagr`` and marks rows the models never learnt from in ``calibration``. The range
+    reaches as far to both sides as the k-th smallest error of these n rows, k being the least with 10 k >= ``tenths`` (n + 1);
+    with too few of them there is no range. Errors are ranked over ranges of their order, so no horizon is sorted in one task.
+    """
+    error = F.abs(F.col("realised_cagr") - F.col("predicted_cagr"))
+    known = forecasts.where("calibration").select(
+        "horizon_years", F.lit(0).alias("snapshot_year"), "city_norm", (-error).alias("predicted_cagr")
+    )
+    wanted = known.groupBy("horizon_years").agg(F.ceil(F.lit(tenths) * (F.count(F.lit(1)) + 1) / 10).alias("k"))
+    ranked = all_positions(known).join(F.broadcast(wanted), "horizon_years").where("position = k")
+    margins = ranked.select("horizon_years", (-F.col("predicted_cagr")).alias("margin"))  # one row per horizon
+    return forecasts.join(F.broadcast(margins), "horizon_years", "left").select(
+        "city_norm", "year", "horizon_years", "predicted_cagr",
+        (F.col("predicted_cagr") - F.col("margin")).alias("lower"), (F.col("predicted_cagr") + F.col("margin")).alias("upper"),
+        "realised_cagr", "calibration",
+    )
+
+
 def valid_rank_requests(requests: DataFrame) -> DataFrame:
     top = F.coalesce(F.col("top"), F.lit(DEFAULT_TOP)).cast("bigint")
     return (

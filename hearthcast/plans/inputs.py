@@ -35,6 +35,15 @@ def _stored(spark: SparkSession, data_dir: str, stage: str, rows: Callable[[], D
     return found.read(stage, schema=schema)
 
 
+def published(spark: SparkSession, data_dir: str, stage: str, rows: DataFrame, tables: tuple[str, ...] = ("home_values",),
+              partition_by: list[str] | None = None) -> DataFrame:
+    """The stored result of a job, written first if it isn't there for this state of its input ``tables``."""
+    found = store(spark, data_dir, tables)
+    if not found.exists(stage):
+        found.write(stage, rows, partition_by)
+    return found.read(stage, schema=rows.schema).select(*rows.columns)
+
+
 def eligible(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, "eligible_wide", lambda: eligibility.eligible_places(wide(spark, data_dir)))
 

@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import city_key
-from hearthcast.operators import education, eligibility, features, mapping, panel, reports, revisions, scoring, suggestions
-from hearthcast.plans import inputs
+from hearthcast.operators import education, eligibility, features, mapping, panel, phases, reports, revisions, scoring, suggestions
+from hearthcast.plans import inputs, monthly
+from hearthcast.plans.refresh import RECORD, write_prediction_records
 from hearthcast.sources.assessments import folder_report, read_csv_directory
 from hearthcast.sources.wide import month_columns_frame
 
+ASSESSMENTS = ("campus_results", "district_results")
+
 # ---------------------------------------------------------------- wide table
 
 
@@ -59,12 +62,12 @@ def duplicate_region_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per eligible place and month, empty months kept."""
-    return inputs.city_panel(spark, data_dir).select(*panel.PANEL_COLUMNS)
+    return inputs.published(spark, data_dir, "panel", inputs.city_panel(spark, data_dir).select(*panel.PANEL_COLUMNS))
 
 
 def price_cell_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price cells of eligible places that are NaN, zero or negative."""
-    return panel.price_cell_quarantine(inputs.eligible(spark, data_dir))
+    return inputs.published(spark, data_dir, "price_quarantine", panel.price_cell_quarantine(inputs.eligible(spark, data_dir)))
 
 
 def annual_last_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +75,17 @@ def annual_last_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.annual(spark, data_dir)
 
 
+def city_growth_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phases of steady growth in each city's price history."""
+    return phases.growth_phases(inputs.annual(spark, data_dir))
+
+
+def latest_known_education(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest school index known in each city and year, up to three years old."""
+    rows = features.trailing_momentum(inputs.annual(spark, data_dir))
+    return features.latest_known(rows, city_year_education_index(spark, data_dir))
+
+
 def city_history_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly price history per city as two parallel arrays."""
     return panel.history_series(inputs.annual(spark, data_dir))
@@ -175,12 +189,12 @@ def assessment_rows_standardized(spark: SparkSession, data_dir: str) -> DataFram
 
 def assessment_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assessment rows the school index cannot use, with the reason."""
-    return education.quarantine(_assessment_rows(spark, data_dir))
+    return inputs.published(spark, data_dir, "education_quarantine", education.quarantine(_assessment_rows(spark, data_dir)), ASSESSMENTS)
 
 
 def city_year_education_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrollment-weighted city-year school performance index."""
-    return education.education_index(_assessment_rows(spark, data_dir))
+    return inputs.published(spark, data_dir, "education_index", education.education_index(_assessment_rows(spark, data_dir)), ASSESSMENTS)
 
 
 def assessment_folder_report(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
@@ -274,8 +288,12 @@ def formatted_rank_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_records_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranking answers as JSON records with a nested feature map."""
-    return mapping.prediction_records(rank_requests(spark, data_dir))
+    """Ranking answers as JSON records with a nested feature map, stored as JSON lines."""
+    found, stage = inputs.store(spark, data_dir, ("home_values", "forecast_requests")), "prediction_records"
+    if not found.exists(stage):
+        write_prediction_records(mapping.prediction_records(rank_requests(spark, data_dir)), found, stage)
+    stored = found.read(stage, "json", f"request_id bigint, position int, record {RECORD}")
+    return stored.select("request_id", "position", F.to_json("record", {"ignoreNullFields": "false"}).alias("record"))
 
 
 def _layer(spark: SparkSession, data_dir: str, top: int, year: int | None) -> DataFrame:
@@ -293,10 +311,19 @@ def growth_map_layer(spark: SparkSession, data_dir: str, year: int = 2015, top:
 
 
 def map_layer_all_years(spark: SparkSession, data_dir: str, top: int = 200) -> DataFrame:
-    """Map layer of every snapshot year and horizon."""
-    return _layer(spark, data_dir, top, None).select(
+    """Map layer of every snapshot year and horizon, stored by both."""
+    layer = _layer(spark, data_dir, top, None).select(
         "horizon_years", "year", "position", "city", "lat", "lon", "predicted_cagr", "intensity", "band", "radius"
     )
+    return inputs.published(spark, data_dir, f"map_layers_{top}", layer, ("home_values", "geo_points"), ["horizon_years", "year"])
+
+
+def map_cells_by_zoom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All cities of the growth map summed up into map tiles, stored by horizon, year and zoom."""
+    cells = mapping.map_cells(inputs.stand_in_scored(spark, data_dir), inputs.table(spark, data_dir, "geo_points"))
+    return inputs.published(
+        spark, data_dir, "map_cells", cells, ("home_values", "geo_points"), ["horizon_years", "year", "zoom"]
+    )
 
 
 def map_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,9 +376,10 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city-month panel with the latest published revision of each month applied."""
-    panel_rows = inputs.city_panel(spark, data_dir).select("RegionID", "date", "zhvi", "city_norm", "year")
-    return revisions.upsert_panel(panel_rows, _feed(spark, data_dir))
+    """The stored city-month panel after merging the latest published revision of each month into it."""
+    tables = monthly.stored_panel(spark, data_dir)
+    tables.merge(_feed(spark, data_dir))
+    return tables.panel.read()
 
 
 def values_as_of(spark: SparkSession, data_dir: str, as_of: str = "2025-06-01 00:00:00") -> DataFrame:
@@ -375,8 +403,8 @@ def revision_lateness_by_release_week(spark: SparkSession, data_dir: str) -> Dat
 
 
 def matrix_refresh_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot matrix rows that change when the revisions are merged into the panel."""
-    old = inputs.stacked(spark, data_dir)
-    new_panel = value_revision_upsert(spark, data_dir)
-    new = features.stacked_matrices(revisions.matrices_from_panel(new_panel))
-    return revisions.matrix_changes(old, new)
+    """Snapshot matrix rows that change when the revisions are merged into the stored panel and matrices."""
+    tables = monthly.stored_panel(spark, data_dir)
+    tables.merge(_feed(spark, data_dir))
+    new = features.stacked_matrices({h: m.read() for h, m in tables.matrices.items()})
+    return revisions.matrix_changes(inputs.stacked(spark, data_dir), new)

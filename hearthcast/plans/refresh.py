@@ -138,12 +138,16 @@ def write_map_layers(layer: DataFrame, store: StageStore, stage: str = "map_laye
     return store.write(stage, layer, partition_by=["horizon_years", "year"])
 
 
+#: A ranking answer as the service returns it.
+RECORD = (
+    "struct<city: string, year: int, horizon_years: int, predicted_cagr: double, "
+    "features: struct<price_level: double, price_momentum_3y: double>>"
+)
+
+
 def write_prediction_records(records: DataFrame, store: StageStore, stage: str = "prediction_records") -> int:
     """Write ranking answers as JSON lines, one new file set per run."""
-    out = records.select(
-        "request_id", "position", F.from_json("record", "city string, year int, horizon_years int, predicted_cagr double, "
-                                              "features struct<price_level: double, price_momentum_3y: double>").alias("record")
-    )
+    out = records.select("request_id", "position", F.from_json("record", RECORD).alias("record"))
     return store.write(stage, out, fmt="json")
 
 

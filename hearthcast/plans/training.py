@@ -163,11 +163,11 @@ def score_matrix_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = (
         F.col("price_level").isNotNull() & F.col("price_momentum_3y").isNotNull() & F.col("label").isNotNull()
     )
-    out = scored.join(role_table, ["horizon_years", "snapshot_year"], "left")
-    return out.select(
+    out = scored.join(role_table, ["horizon_years", "snapshot_year"], "left").select(
         "horizon_years", "city_norm", "snapshot_year", "label", "predicted_cagr",
         F.when(complete, F.col("role")).alias("role"),
     )
+    return inputs.published(spark, data_dir, "scored_matrix", out, partition_by=["horizon_years", "snapshot_year"])
 
 
 def rank_with_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,6 +193,23 @@ def latest_year_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forecast with a 90% range, calibrated on the validation years of its model."""
+    forecasts, parts = latest_year_forecasts(spark, data_dir), []
+    for h, matrix in inputs.matrices(spark, data_dir).items():
+        complete = model.complete_rows(matrix)
+        split = model.split_by_year(complete, model.year_roles(complete)).where("role = 'validation'")
+        held_out = split.select("city_norm", "snapshot_year", F.lit(True).alias("calibration"))
+        known = matrix.join(held_out, ["city_norm", "snapshot_year"], "left")
+        parts.append(known.select(
+            F.lit(h).alias("horizon_years"), "city_norm", F.col("snapshot_year").alias("year"),
+            F.col(label_column(h)).alias("realised_cagr"), "calibration",
+        ))
+    outcomes = parts[0].unionByName(parts[1])
+    joined = forecasts.join(outcomes, ["horizon_years", "city_norm", "year"], "left")
+    return scoring.with_ranges(joined.withColumn("calibration", F.coalesce("calibration", F.lit(False))))
+
+
 # ----------------------------------------------------------- with education
 
 

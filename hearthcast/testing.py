@@ -48,6 +48,13 @@ def normalise(rows, digits: int = 6) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def _close(a, b, digits: int) -> bool:
+    """Equal, but for doubles that rounding put on two sides of a tie."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, digits) for x, y in zip(a, b))
+    return a == b or (isinstance(a, float) and isinstance(b, float) and abs(a - b) < 1.5 * 10**-digits)
+
+
 def compare(spark_df, data_dir: str, sql: str, digits: int = 6) -> tuple[bool, str]:
     """True when the job and the statement give the same rows (as multisets, doubles rounded)."""
     cols, expected = duckdb_result(data_dir, sql)
@@ -56,7 +63,7 @@ def compare(spark_df, data_dir: str, sql: str, digits: int = 6) -> tuple[bool, s
         return False, f"columns differ: {got_cols} vs {cols}"
     got = normalise([tuple(r) for r in spark_df.collect()], digits)
     exp = normalise(expected, digits)
-    if got == exp:
+    if _close(tuple(got), tuple(exp), digits):
         return True, f"{len(got)} rows"
     missing = [r for r in exp if r not in set(got)][:3]
     extra = [r for r in got if r not in set(exp)][:3]
