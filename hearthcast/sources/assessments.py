@@ -114,25 +114,25 @@ def _hadoop_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     return sorted(f for f in files if f.lower().endswith(suffix))
 
 
-def _first_line(spark: SparkSession, file: str) -> str:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(file)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
-    try:
-        return reader.readLine() or ""
-    finally:
-        reader.close()
+def _header_lines(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The first line of each CSV file by its name, found by tasks over the files."""
+    lines = spark.read.option("pathGlobFilter", "*.[cC][sS][vV]").text(folder)
+    # A task reads its part of a file in order, and the part at 0 holds the header.
+    first = lines.where("_metadata.file_block_start = 0").select(
+        read_file_name().alias("name"), "value", F.monotonically_increasing_id().alias("at")
+    )
+    found = first.groupBy("name").agg(F.min_by("value", "at")).collect()
+    return {name: line.lstrip("\ufeff") for name, line in found}
 
 
 def _layouts(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
-    """The CSV files of a folder by their header; only first lines are read."""
+    """The CSV files of a folder by their header; the driver lists the files but opens none."""
     files = _hadoop_files(spark, folder, ".csv")
     if not files:
         raise FileNotFoundError(f"no CSV files in {folder}")
-    by_line: dict[str, list[str]] = {}
+    lines, by_line = _header_lines(spark, folder), {}
     for f in files:
-        by_line.setdefault(_first_line(spark, f).lstrip("\ufeff"), []).append(f)
+        by_line.setdefault(lines.get(f.rsplit("/", 1)[-1], ""), []).append(f)
     return {tuple(_csv(spark).load(paths[0]).columns): paths for paths in by_line.values()}
 
 
@@ -177,7 +177,7 @@ def read_csv_directory(spark: SparkSession, folder: str) -> DataFrame:
     """Read every ``*.csv`` of a folder, each by its own header, as one standardised table.
 
     Spark assigns CSV columns by position within one scan, so files are
-    grouped by their header line (read from the file system, not the data)
+    grouped by their header line, which tasks find,
     and each layout is scanned once with an all-text schema. The layouts
     are standardised and unioned by name; ``source_file`` is the file name.
     A folder with a file that lacks a required column is refused.
