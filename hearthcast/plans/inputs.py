@@ -52,6 +52,11 @@ def city_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.build_panel(eligible(spark, data_dir))
 
 
+def stored_city_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel as a stored table, for jobs that read it more than once."""
+    return published(spark, data_dir, "panel", city_panel(spark, data_dir).select(*panel.PANEL_COLUMNS))
+
+
 def annual(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, "annual", lambda: panel.annual_from_wide(eligible(spark, data_dir)))
 

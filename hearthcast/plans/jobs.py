@@ -62,7 +62,7 @@ def duplicate_region_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per eligible place and month, empty months kept."""
-    return inputs.published(spark, data_dir, "panel", inputs.city_panel(spark, data_dir).select(*panel.PANEL_COLUMNS))
+    return inputs.stored_city_panel(spark, data_dir)
 
 
 def price_cell_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,5 +406,6 @@ def matrix_refresh_after_revisions(spark: SparkSession, data_dir: str) -> DataFr
     """Snapshot matrix rows that change when the revisions are merged into the stored panel and matrices."""
     tables = monthly.stored_panel(spark, data_dir)
     tables.merge(_feed(spark, data_dir))
+    tables.follow()
     new = features.stacked_matrices({h: m.read() for h, m in tables.matrices.items()})
     return revisions.matrix_changes(inputs.stacked(spark, data_dir), new)

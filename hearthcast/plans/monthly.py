@@ -31,7 +31,7 @@ class StoredPanel:
         self.matrices = {h: PartitionedStage(store, f"current/matrix_{h}y", "snapshot_year") for h in features.HORIZONS}
 
     def merge(self, feed: DataFrame) -> dict[str, list[int]]:
-        """Merge ``feed`` into the panel, bring the tables behind it up to date, and return the years written per table.
+        """Merge ``feed`` into the panel and return the years written per table.
 
         Releases of unknown places go to their own table. The same releases again write nothing.
         """
@@ -43,12 +43,14 @@ class StoredPanel:
         written = {"panel": []}
         if years:
             written["panel"] = self.panel.update(revisions.with_changes(self.panel.read(years), changes), "RegionID")
-        unknown = revisions.unknown_place_revisions(self.panel.read(), feed).dropDuplicates(revisions.RELEASE)
+        # A panel keeps empty months, so any year lists all its places.
+        places = self.panel.read([max(self.panel.versions(), default=0)])
+        unknown = revisions.unknown_place_revisions(places, feed).dropDuplicates(revisions.RELEASE)
         written["unknown_releases"] = self.unknown.update(unknown.withColumn("year", year), "RegionID")
-        return written | self.follow()
+        return written
 
     def follow(self) -> dict[str, list[int]]:
-        """Bring annual prices and matrices up to date with the panel's current years."""
+        """Bring annual prices and matrices up to date with the panel, and return the years written per table."""
         sources = self.panel.versions()
         stale = self.annual.stale(sources)
         written = {"annual": []}
@@ -72,7 +74,7 @@ def stored_panel(spark: SparkSession, data_dir: str) -> StoredPanel:
     """The stored tables of a data folder, made from its home values alone when they are first needed."""
     tables = StoredPanel(inputs.store(spark, data_dir))
     if not tables.panel.exists():
-        tables.panel.update(inputs.city_panel(spark, data_dir).select(*VALUES), "RegionID")
+        tables.panel.update(inputs.stored_city_panel(spark, data_dir).select(*VALUES), "RegionID")
     return tables
 
 
@@ -104,6 +106,7 @@ def monthly_forecast_update(spark: SparkSession, data_dir: str, year: int | None
     """
     tables = stored_panel(spark, data_dir)
     tables.merge(inputs.table(spark, data_dir, "value_revisions"))
+    tables.follow()
     versions = tables.annual.versions()
     year = year or max(versions, default=0)
     needed = [year, year - features.MOMENTUM_YEARS]

@@ -71,8 +71,11 @@ class PartitionedStage:
         full = [v for v in written if v in prints]
         if full:
             version, folder = self.store.new_version(self.stage)
+            # Each part goes to its share of the shuffle partitions, so a large one isn't one task's work.
+            share = max(1, int(self.store.spark.conf.get("spark.sql.shuffle.partitions")) // len(full))
             chosen = rows.where(F.col(self.by).isin(full)).withColumn("part", F.col(self.by))
-            chosen.repartitionByRange(self.by, order).write.partitionBy("part").parquet(folder)
+            spread = chosen.repartition(F.col("part"), F.pmod(F.xxhash64(order), F.lit(share)))
+            spread.write.partitionBy("part").parquet(folder)
         for value in written:
             parts[str(value)]["folder"] = f"{version}/part={value}" if value in prints else None
         manifest["schema"] = manifest["schema"] or json.loads(rows.schema.json())

@@ -40,7 +40,7 @@ def test_one_changed_year_rewrites_it_and_what_looks_at_it(spark, tables):
     feed = spark.createDataFrame(
         [release(1, "2018-12-28", 50.0, 2), release(1, "2018-12-28", 60.0, 3), release(9, "2018-12-28", 1.0, 2)], FEED
     )
-    written = tables.merge(feed)
+    written = tables.merge(feed) | tables.follow()
     assert written == {
         "panel": [2018], "annual": [2018], "unknown_releases": [2018],
         "matrix_5y": [2013, 2018], "matrix_10y": [],
@@ -50,7 +50,7 @@ def test_one_changed_year_rewrites_it_and_what_looks_at_it(spark, tables):
     assert tables.panel.read([2018]).where("RegionID = 1 AND date = '2018-12-28'").first().zhvi == 60.0
     assert [r.RegionID for r in tables.unknown.read().collect()] == [9]
     # The same releases again, in another order and delivered twice, write nothing.
-    again = tables.merge(feed.union(feed).orderBy("released_at"))
+    again = tables.merge(feed.union(feed).orderBy("released_at")) | tables.follow()
     assert not any(again.values()) and files(tables) == after
 
 
@@ -59,7 +59,7 @@ def test_tables_equal_those_made_from_the_merged_panel(spark, tables):
     feed = spark.createDataFrame(
         [release(1, "2016-12-28", None, 2), release(2, "2012-06-28", 5.0, 2), release(3, "2020-12-28", 999.0, 4)], FEED
     )
-    written = tables.merge(feed)
+    written = tables.merge(feed) | tables.follow()
     # A mid-year value isn't the year's last one, so no annual price of 2012 changes.
     assert written["panel"] == [2012, 2016, 2020] and written["annual"] == [2016, 2020]
     merged = revisions.upsert_panel(whole, feed)
@@ -75,7 +75,7 @@ def test_a_stopped_update_is_finished_by_the_next_one(spark, tables):
     feed = spark.createDataFrame([release(1, "2018-12-28", 50.0, 2)], FEED)
     changes = revisions.changed_values(tables.panel.read(), feed)
     tables.panel.update(revisions.with_changes(tables.panel.read([2018]), changes), "RegionID")  # and no further
-    written = tables.merge(feed)
+    written = tables.merge(feed) | tables.follow()
     assert written["panel"] == [] and written["annual"] == [2018] and written["matrix_5y"] == [2013, 2018]
 
 
@@ -94,6 +94,7 @@ def test_parts_can_vanish_and_repeated_rows_count(spark, tmp_path):
 def test_forecast_moves(spark, tables):
     old = tables.annual.read().checkpoint()
     tables.merge(spark.createDataFrame([release(1, "2025-12-28", 900.0, 2), release(2, "2025-12-28", None, 2), release(2, "2025-06-28", None, 2)], FEED))
+    tables.follow()
     scorers = dict.fromkeys(features.HORIZONS, scoring.stand_in_scorer)
     moves = {(r.horizon_years, r.city_norm): r for r in monthly.forecast_moves(old, tables.annual.read(), scorers, 2025).collect()}
     assert len(moves) == 6
