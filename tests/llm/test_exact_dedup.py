@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.llm import jobs, statements
 from hearthcast.llm.exact_dedup import build_index, exact_copies
+from hearthcast.session import checkpoint_dir
 from tests.llm.helpers import by_id, documents, statement_rows
 
 
@@ -27,11 +28,24 @@ def test_texts_that_share_a_key_are_told_apart_by_their_bytes(spark, key_bits):
 
 def test_no_bucket_exceeds_its_capacity(spark, tmp_path):
     docs = documents(spark, [f"text {i}" for i in range(300)] + ["copy"] * 300)
-    index = build_index(docs, str(tmp_path / "index"), bucket_capacity=20)
+    checkpoint_dir(spark)
+    index, directory, bits = build_index(docs, str(tmp_path / "index"), bucket_capacity=20)
     assert index.count() == 301
     assert index.groupBy("bucket").count().agg(F.max("count")).first()[0] <= 20
     spans = index.groupBy("bucket").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).orderBy("lo").collect()
     assert all(a.hi < b.lo for a, b in zip(spans, spans[1:]))
+    # Only overfull buckets split: some slots share a bucket, and two buckets that came from one were too many for it.
+    depths = {r.bucket: r.depth for r in directory.collect()}
+    assert len(set(depths.values())) > 1 and max(depths.values()) == bits and len(depths) < directory.count()
+    entries = index.collect()
+    for depth in range(1, bits + 1):
+        for start in {(r.key % 2**64) >> (65 - depth) for r in entries if r.depth == depth}:
+            assert sum((r.key % 2**64) >> (65 - depth) == start for r in entries) > 20
+
+
+def test_documents_are_looked_up_by_bucket(spark):
+    plan = exact_copies(documents(spark, ["a", "b", "a"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "(bucket#" in plan.split("Join Inner")[1]
 
 
 def test_empty_table_null_ids_and_repeated_rows(spark):
