@@ -180,3 +180,30 @@ def exact_median(df: DataFrame, keys: list[str], value: str, accuracy: int = MED
     hit1 = F.when((F.col("_from") <= k1) & (k1 <= F.col("_upto")), F.col("_x"))
     hit2 = F.when((F.col("_from") <= k2) & (k2 <= F.col("_upto")), F.col("_x"))
     return cum.groupBy(*keys).agg(((F.max(hit1) + F.max(hit2)) / F.lit(2.0)).alias("median"))
+
+
+def metro_price_index(panel: DataFrame) -> DataFrame:
+    """Monthly price index per metro: 100 in its first month, then chained by the mean growth of places.
+
+    A month's growth is the geometric mean over the places with a price in this month and in the one before, so places
+    that enter or leave don't move the index. Without such places it stays the same. Prices that aren't
+    positive are missing. Both windows are over months, which bounds them by the calendar.
+    """
+    month = F.col("year") * 12 + F.substring("date", 6, 2).cast("int")
+    rows = panel.where("Metro IS NOT NULL").select(
+        trim_unicode("Metro").alias("metro"), "RegionID", "date", month.alias("month"),
+        F.when(F.col("zhvi") > 0, F.ln("zhvi")).alias("level"),
+    )
+    before = F.max("level").over(Window.partitionBy("RegionID").orderBy("month").rangeBetween(-1, -1))
+    months = rows.withColumn("step", F.col("level") - before).groupBy("metro", "date", "month").agg(
+        F.count("step").alias("places"), F.avg("step").alias("step"), F.count("level").alias("priced")
+    )
+    metro, priced = Window.partitionBy("metro"), F.when(F.col("priced") > 0, F.col("month"))
+    chained = months.withColumns({
+        "growth": F.sum(F.coalesce("step", F.lit(0.0))).over(metro.orderBy("month")),
+        "first": F.min(priced).over(metro),
+        "last": F.max(priced).over(metro),
+    })
+    return chained.where("month BETWEEN first AND last").select(
+        "metro", "date", "places", (100 * F.exp("growth")).alias("price_index")
+    )

@@ -65,6 +65,11 @@ def city_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.stored_city_panel(spark, data_dir)
 
 
+def metro_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly home-value index per metro, unmoved by places that enter or leave the table."""
+    return reports.metro_price_index(inputs.stored_city_panel(spark, data_dir))
+
+
 def price_cell_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price cells of eligible places that are NaN, zero or negative."""
     return inputs.published(spark, data_dir, "price_quarantine", panel.price_cell_quarantine(inputs.eligible(spark, data_dir)))

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from hearthcast.operators import features, mapping, phases, scoring
+from hearthcast.operators import features, mapping, phases, reports, scoring
 
 
 def best_split(growths, least=3, price=0.005):
@@ -87,3 +87,12 @@ def test_ranges_hold_the_promised_share_and_need_enough_rows(spark):
     inside = [r.lower <= r.realised_cagr <= r.upper for r in got if r.horizon_years == 5 and r.realised_cagr and not r.calibration]
     assert 0.87 <= sum(inside) / len(inside) <= 0.93
     assert all(r.lower is r.upper is None for r in got if r.horizon_years == 10) and len(got) == len(rows)
+
+
+def test_metro_index_ignores_places_that_enter_or_leave(spark):
+    prices = {1: [100.0, 110.0, 121.0, None, 50.0], 2: [None, 999.0, 1098.9, None, None], 3: [None, None, 5.0, 0.0, 5.0]}
+    rows = [(" Metro\u2003", i, f"2020-{m + 1:02d}-28", 2020, p) for i, own in prices.items() for m, p in enumerate([*own, None])]
+    got = reports.metro_price_index(spark.createDataFrame(rows, "Metro string, RegionID long, date string, year int, zhvi double"))
+    got = got.orderBy("date").collect()
+    assert [(r.metro, r.date[5:7], r.places) for r in got] == [("Metro", f"{m:02d}", n) for m, n in zip(range(1, 6), (0, 1, 2, 0, 0))]
+    assert [r.price_index for r in got] == pytest.approx([100, 110, 121, 121, 121])
