@@ -11,12 +11,14 @@ become pairs. Components are found by rounds of joins.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.llm.text import map_batches
@@ -25,6 +27,13 @@ from hearthcast.session import checkpoint_dir
 #: Posting lists up to this long are compared pair by pair at once for many lists.
 SHORT_LIST = 16
 
+#: Longer posting lists than this are split by one more byte.
+LONG_LIST = 20_000
+
+#: 14 groups of four byte positions, those whose numbers cancel out under exclusive or: a plane of the cube of positions
+#: each. Three points lie in one plane, whose opposite is a group too, so any five positions hold a whole group.
+GROUPS = [chosen for chosen in combinations(range(8), 4) if reduce(xor, chosen) == 0]
+
 
 def simhash(text: str | None, shingle: int = 3, seed: int = 42) -> int:
     """A bit is 1 if it is set in more than half of the XXH64 hashes of the text's word shingles.
@@ -59,15 +68,15 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return map_batches(rows, run, "id long, fingerprint long")
 
 
-def _bytes_shared(xor: np.ndarray) -> np.ndarray:
-    return (xor.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
+def _bytes_shared(apart: np.ndarray) -> np.ndarray:
+    return (apart.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
 
 
 def _linked(a: np.ndarray, b: np.ndarray, max_bits: int) -> np.ndarray:
     """Whether fingerprints share the guaranteed number of bytes and differ in few enough bits."""
-    xor = a ^ b
-    found = _bytes_shared(xor) >= 8 - max_bits
-    found[found] = np.bitwise_count(xor[found]) <= max_bits
+    apart = a ^ b
+    found = _bytes_shared(apart) >= 8 - max_bits
+    found[found] = np.bitwise_count(apart[found]) <= max_bits
     return found
 
 
@@ -108,21 +117,38 @@ def _list_links(keys: np.ndarray, nodes: np.ndarray, prints: np.ndarray, max_bit
     return (np.concatenate(x) if x else np.empty(0, np.int64) for x in (left, right))
 
 
-def fingerprint_links(nodes: DataFrame, max_bits: int = 3) -> DataFrame:
+def _list_key(positions: tuple[int, ...]) -> Column:
+    """The posting list of a fingerprint's bytes at ``positions``."""
+    mask = int.from_bytes(bytes(255 * (p in positions) for p in range(8)), "little", signed=True)
+    return F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(F.lit(mask)))
+
+
+def posting_lists(nodes: DataFrame, long_list: int = LONG_LIST) -> DataFrame:
+    """``key``, ``node`` and ``fingerprint`` of every entry of every posting list.
+
+    Fingerprints that share five bytes share a list of four of them. If that list has more than
+    ``long_list`` entries, it is replaced by lists of five bytes, one of which they share too.
+    """
+    groups = F.array(*(F.struct(F.lit(i).alias("chosen"), _list_key(g).alias("key")) for i, g in enumerate(GROUPS)))
+    listed = nodes.select(F.inline(groups), "node", "fingerprint")
+    long = listed.groupBy("key").count().where(F.col("count") > long_list).select("key").checkpoint()
+    if long.isEmpty():
+        return listed.drop("chosen")
+    finer = F.array(*(F.array(*(_list_key((*g, p)) for p in range(8) if p not in g)) for g in GROUPS))
+    split = listed.join(long, "key", "left_semi").select(
+        F.explode(F.get(finer, F.col("chosen"))).alias("key"), "node", "fingerprint"
+    )
+    return listed.join(long, "key", "left_anti").drop("chosen").union(split)
+
+
+def fingerprint_links(nodes: DataFrame, max_bits: int = 3, long_list: int = LONG_LIST) -> DataFrame:
     """Links ``a``, ``b`` that join the same nodes as all pairs within ``max_bits`` bits (at most 3).
 
     ``nodes`` has one row per different fingerprint: ``node`` and ``fingerprint``.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("max_bits must be from 0 to 3")
-    # 8 - k shared bytes leave at least 4 among the first 7 positions for any k up to 3.
-    postings = F.array(
-        *(
-            F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(sum(255 << 8 * p for p in chosen))))
-            for i, chosen in enumerate(combinations(range(7), 4))
-        )
-    )
-    listed = nodes.select(F.explode(postings).alias("key"), "node", "fingerprint")
+    listed = posting_lists(nodes, long_list)
 
     def run(batches):
         held = None  # rows of the last key, which may go on in the next batch

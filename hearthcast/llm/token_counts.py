@@ -9,11 +9,13 @@ in a bounded cache of each Python worker. Pre-tokens never leave their task.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from pathlib import Path
 
 import pyarrow as pa
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,9 @@ CHUNK = 2_000_000
 
 SPACED = re.compile(r" +[^ ]*")
 
+#: The counter of the model last used in this Python worker, under the model's digest: later tasks find its cache filled.
+_worker: dict[str, TokenCounter] = {}
+
 
 class TokenCounter:
     """Counts tokens of whole texts with the SentencePiece ``model``; ``frequent`` has the counts of frequent pre-tokens."""
@@ -82,6 +87,14 @@ class TokenCounter:
         return [self._encoded([t])[0] if w else sum(map(known, p)) for t, w, p in zip(texts, whole, parts)]
 
 
+def worker_counter(digest: str, shared: Broadcast) -> TokenCounter:
+    """This worker's counter for the model with that ``digest``, made from ``shared`` if it has none."""
+    if digest not in _worker:
+        _worker.clear()
+        _worker[digest] = TokenCounter(*shared.value)
+    return _worker[digest]
+
+
 def count_tokens(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: its id, ``n_bytes`` of its text in UTF-8 and ``n_tokens``.
 
@@ -90,11 +103,10 @@ def count_tokens(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     """
     model = Path(model_file).read_bytes()
     shared = docs.sparkSession.sparkContext.broadcast((model, TokenCounter(model).frequent))
-    workers: dict[int, TokenCounter] = {}
+    digest = hashlib.sha256(model).hexdigest()
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        counter = workers.get(0) or workers.setdefault(0, TokenCounter(*shared.value))
-        counts = pa.array(counter.count(batch.column(1).to_pylist()), pa.int64())
+        counts = pa.array(worker_counter(digest, shared).count(batch.column(1).to_pylist()), pa.int64())
         return pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), counts], ["id", "n_bytes", "n_tokens"])
 
     rows = docs.select(

@@ -1,11 +1,14 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from hearthcast.llm.near_dedup import _joining_links, components, fingerprint_links, near_copies, simhash
+from hearthcast.llm.near_dedup import (
+    GROUPS, _joining_links, components, fingerprint_links, near_copies, posting_lists, simhash,
+)
 from tests.llm.helpers import by_id, documents
 
 
@@ -64,6 +67,24 @@ def test_crowd_of_near_fingerprints_joins_without_all_its_pairs(spark):
     assert len(_joining_links(np.array(sorted(distinct), dtype=np.uint64), 3)) < len(distinct)
 
 
+def test_any_five_bytes_hold_a_group():
+    assert all(any(set(g) <= set(five) for g in GROUPS) for five in combinations(range(8), 5))
+
+
+def test_long_posting_lists_are_split_without_losing_links(spark):
+    rng = random.Random(3)
+    # All share their lowest four bytes; a few are near copies of each other in the others.
+    prints = [rng.getrandbits(31) << 32 | 7 for _ in range(300)]
+    prints += [p ^ 1 << rng.randrange(32, 63) ^ 1 << rng.randrange(63) ^ 1 << rng.randrange(63) for p in prints[:60]]
+    nodes = spark.createDataFrame(list(enumerate(prints)), "node long, fingerprint long")
+    want = plain_components(dict(enumerate(prints)))
+    for long_list in (20_000, 50):
+        joined = {r.node: r.component for r in components(fingerprint_links(nodes, long_list=long_list)).collect()}
+        assert {n: joined.get(n, n) for n in want} == want
+    longest = [posting_lists(nodes, n).groupBy("key").count().agg({"count": "max"}).first()[0] for n in (20_000, 50)]
+    assert longest[0] >= 300 and longest[1] < 50
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = components(links).collect()

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hearthcast.llm.token_counts import TokenCounter, count_tokens
+from hearthcast.llm.token_counts import TokenCounter, count_tokens, worker_counter
 from tests.llm.helpers import by_id, documents
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -32,3 +32,12 @@ def test_documents(spark, counter):
     assert [got[i]["n_tokens"] for i in range(6)] == [len(counter.processor.encode(t or "")) for t in texts]
     assert [got[i]["n_bytes"] for i in range(6)] == [len((t or "").encode()) for t in texts]
     assert count_tokens(documents(spark, ["a"]).where("false"), MODEL).count() == 0
+
+
+def test_later_tasks_of_a_worker_find_its_cache(spark, counter):
+    with open(MODEL, "rb") as f:
+        shared = spark.sparkContext.broadcast((f.read(), counter.frequent))
+    first = worker_counter("a", shared)
+    first.count(["unheardofword"])
+    assert worker_counter("a", shared) is first and "unheardofword" in first.table
+    assert worker_counter("b", shared) is not first
