@@ -144,6 +144,32 @@ def metro_forecast_summary(scored: DataFrame, metros: DataFrame) -> DataFrame:
     )
 
 
+def metro_investment_report(forecasts: DataFrame, metros: DataFrame, education: DataFrame) -> DataFrame:
+    """Metros ranked per horizon by the mean growth forecast for their cities, with price, momentum and schools.
+
+    ``forecasts`` has a row per horizon and city of one year, ``education`` the school index known then. Schools count by
+    enrollment; cities without an index don't count. The best city has the highest forecast, the first by name among equals.
+    """
+    checkpoint_dir(forecasts.sparkSession)
+    schools = education.where("edu_index IS NOT NULL").select("city_norm", "edu_index", "enrollment")
+    rows = forecasts.join(metros, "city_norm").join(schools, "city_norm", "left").checkpoint()
+    keys = ["horizon_years", "metro"]
+    summary = rows.groupBy(*keys).agg(
+        F.count("*").alias("cities"),
+        F.avg("price_momentum_3y").alias("mean_momentum_3y"),
+        F.try_divide(F.sum(F.col("edu_index") * F.col("enrollment")), F.sum("enrollment")).alias("edu_index"),
+        F.avg("predicted_cagr").alias("mean_forecast"),
+        F.min_by("city_norm", F.struct(-F.col("predicted_cagr"), "city_norm")).alias("best_city"),
+    )
+    medians = exact_median(rows, keys, "price_level").withColumnRenamed("median", "median_price")
+    # A horizon has one row per metro here.
+    order = Window.partitionBy("horizon_years").orderBy(F.desc("mean_forecast"), "metro")
+    return summary.join(medians, keys, "left").select(
+        *keys, F.row_number().over(order).alias("position"), "cities", "median_price", "mean_momentum_3y", "edu_index",
+        "mean_forecast", "best_city",
+    )
+
+
 MEDIAN_ACCURACY = 10000
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.functions.keys import city_key
-from hearthcast.operators import education, eligibility, features, mapping, panel, phases, reports, revisions, scoring, suggestions
+from hearthcast.operators import education, eligibility, features, mapping, nearby, panel, phases, reports, revisions, scoring
+from hearthcast.operators import similar, suggestions
 from hearthcast.plans import inputs, monthly
 from hearthcast.plans.refresh import RECORD, write_prediction_records
 from hearthcast.sources.assessments import folder_report, read_csv_directory
@@ -85,6 +86,18 @@ def city_growth_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     return phases.growth_phases(inputs.annual(spark, data_dir))
 
 
+def surrounding_growth(spark: SparkSession, data_dir: str, radius_km: float = 50.0) -> DataFrame:
+    """Each city's momentum beside that of the cities around it, to find places that lag behind a rising neighbourhood."""
+    momentum = features.trailing_momentum(inputs.annual(spark, data_dir))
+    return nearby.surrounding_growth(momentum, inputs.table(spark, data_dir, "geo_points"), radius_km)
+
+
+def comparable_cities(spark: SparkSession, data_dir: str, years: int = 10, k: int = 5) -> DataFrame:
+    """For every city the ``k`` whose prices moved most alike over the last ``years``, as alternatives for an investor."""
+    last = inputs.calendar_years(spark, data_dir).agg(F.max("year")).first()[0]
+    return similar.comparable_cities(similar.yearly_growths(inputs.annual(spark, data_dir), last, years), k)
+
+
 def latest_known_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest school index known in each city and year, up to three years old."""
     rows = features.trailing_momentum(inputs.annual(spark, data_dir))

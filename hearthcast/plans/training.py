@@ -331,3 +331,16 @@ def metro_forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     metros = reports.city_metros(inputs.eligible(spark, data_dir))
     return reports.metro_forecast_summary(model_scored(spark, data_dir), metros)
+
+
+def metro_investment_report(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """Metros ranked by the growth forecast from the prices of ``year`` (the latest by default), to show where to invest next."""
+    from hearthcast.operators import reports
+    from hearthcast.plans.jobs import latest_known_education
+
+    year = year or inputs.calendar_years(spark, data_dir).agg(F.max("year")).first()[0]
+    return reports.metro_investment_report(
+        latest_year_forecasts(spark, data_dir).where(F.col("year") == year),
+        reports.city_metros(inputs.eligible(spark, data_dir)),
+        latest_known_education(spark, data_dir).where(F.col("year") == year),
+    )
