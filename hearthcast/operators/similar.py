@@ -21,6 +21,9 @@ from hearthcast.session import checkpoint_dir
 #: Rows compared with each other at most, how often all rows are split anew, and neighbours kept in between.
 LEAF, TREES, KEPT = 2000, 4, 12
 
+#: Share by which a round must shorten the links for another to follow.
+SETTLED = 0.0005
+
 #: Splits that follow each other at most; four parts each.
 LEVELS = 16
 
@@ -85,8 +88,15 @@ def _leaf_links(kept: int):
     return compare
 
 
-def nearest_rows(nodes: DataFrame, k: int, leaf: int = LEAF, trees: int = TREES, rounds: int = 2, seed: int = 42) -> DataFrame:
-    """Links ``a``, ``b``, ``distance`` from every ``node`` to at least ``k`` others with the nearest ``growths``."""
+def _total(links: DataFrame) -> float:
+    return links.agg(F.sum("distance")).first()[0] or 0.0
+
+
+def nearest_rows(nodes: DataFrame, k: int, leaf: int = LEAF, trees: int = TREES, seed: int = 42) -> DataFrame:
+    """Links ``a``, ``b``, ``distance`` from every ``node`` to at least ``k`` others with the nearest ``growths``.
+
+    With several leaves, neighbours of neighbours are tried until that shortens all links together by less than ``SETTLED``.
+    """
     checkpoint_dir(nodes.sparkSession)
     nodes = nodes.checkpoint()
     first = nodes.select(F.size("growths")).first()
@@ -95,13 +105,15 @@ def nearest_rows(nodes: DataFrame, k: int, leaf: int = LEAF, trees: int = TREES,
     placed = _leaves(nodes, first[0] if first else 0, trees if several else 1, leaf, seed)
     links = placed.groupBy("tree", "leaf").applyInPandas(_leaf_links(kept), "a string, b string, distance double")
     links = _best(links, kept).checkpoint()
-    for _ in range(rounds if several else 0):
+    total, before = _total(links), None
+    while several and (before is None or total < before * (1 - SETTLED)):
         onward = links.select(F.col("a").alias("b"), F.col("b").alias("c"))
         tried = links.join(onward, "b").where("a <> c").select("a", F.col("c").alias("b")).distinct()
         left = nodes.select(F.col("node").alias("a"), F.col("growths").alias("left"))
         right = nodes.select(F.col("node").alias("b"), F.col("growths").alias("right"))
         measured = tried.join(left, "a").join(right, "b").select("a", "b", _distance("left", "right").alias("distance"))
         links = _best(links.union(measured), kept).checkpoint()
+        total, before = _total(links), total
     return links
 
 

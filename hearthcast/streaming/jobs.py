@@ -2,14 +2,14 @@
 
 Each job starts (or resumes) one streaming query from its checkpoint,
 processes what has landed, and stops; calling it again after more files
-land continues where it left off. State lives in the checkpoint folder, so
-a stopped job loses nothing and counts nothing twice. Files already
+land continues where it left off. State lives in the checkpoint folder, and the ids
+of requests seen so far in a stored table, so a stopped job loses nothing and counts nothing twice. Files already
 processed are recorded by the file source and skipped after a restart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +17,7 @@ from hearthcast.functions.keys import city_key
 from hearthcast.functions.numbers import parse_decimal
 from hearthcast.operators import scoring
 from hearthcast.sources.assessments import header_mapping, read_file_name, resolve_year
-from hearthcast.streaming.sink import batch_writer, read_latest, read_log
+from hearthcast.streaming.sink import batch_writer, read_latest, read_log, unseen
 
 LATE_AFTER_SECONDS = 3600
 
@@ -74,34 +74,43 @@ def read_latest_values(spark: SparkSession, output: str) -> DataFrame:
 # -------------------------------------------------------------- request log
 
 
+def _sent_day() -> Column:
+    """UTC day of ``sent_at``, in days since 1970."""
+    return F.floor(F.unix_seconds("sent_at") / 86_400).cast("int")
+
+
+def _new_requests(batch: DataFrame, batch_id: int, output: str) -> DataFrame:
+    return unseen(batch, batch_id, "request_id", _sent_day(), f"{output.rstrip('/')}-ids")
+
+
 def run_request_counts(spark: SparkSession, source: str, schema: StructType, output: str, checkpoint: str,
                        max_files: int | None = None):
     """Requests per sent day and kind, late arrivals counted in the day they were sent.
 
-    Requests are de-duplicated by id in state; the per-(day, kind) counts are
-    updated in state and each batch upserts the days it changed.
+    Each batch stores what its new requests add to their days. Ids of counted requests
+    are stored too (under ``<output>-ids``), so the stream itself holds no state.
     """
-    req = _source(spark, source, schema, max_files).dropDuplicates(["request_id"])
     late = (F.unix_micros("received_at") - F.unix_micros("sent_at")) > F.lit(LATE_AFTER_SECONDS * 1_000_000)
     named = F.when(F.col("kind") == "predict", F.when(F.col("city").isNotNull(), 1).otherwise(0)).otherwise(0) + F.when(
         (F.col("kind") == "batch") & F.col("cities").isNotNull(), F.size(F.filter(F.col("cities"), lambda x: x.isNotNull()))
     ).otherwise(0)
-    counts = (
-        req.withColumn("day", F.date_from_unix_date(F.floor(F.unix_seconds("sent_at") / 86_400).cast("int")))
-        .groupBy("day", "kind")
-        .agg(
+    write = batch_writer(output)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        added = _new_requests(batch, batch_id, output).groupBy(F.date_from_unix_date(_sent_day()).alias("day"), "kind").agg(
             F.count(F.lit(1)).alias("requests"),
             F.count_if(late).alias("late_requests"),
             F.sum(named.cast("bigint")).alias("named_cities"),
         )
-    )
-    writer = counts.writeStream.outputMode("update").foreachBatch(batch_writer(output))
+        write(added, batch_id)
+
+    writer = _source(spark, source, schema, max_files).writeStream.outputMode("append").foreachBatch(count)
     return _run(writer, checkpoint)
 
 
 def read_request_counts(spark: SparkSession, output: str) -> DataFrame:
-    return read_latest(spark, output, ["day", "kind"]).select(
-        "day", "kind", "requests", "late_requests", F.col("named_cities").cast("bigint").alias("named_cities")
+    return read_log(spark, output).groupBy("day", "kind").agg(
+        *(F.sum(c).cast("bigint").alias(c) for c in ("requests", "late_requests", "named_cities"))
     )
 
 
@@ -133,22 +142,21 @@ def run_request_scoring(spark: SparkSession, source: str, schema: StructType, sc
                         output: str, checkpoint: str, max_files: int | None = None):
     """Answer requests as they arrive against stored scored matrices, appending answers.
 
-    Requests are de-duplicated by id in state, so a copy arriving in a later
-    micro-batch is not answered again. Each micro-batch is answered with the
-    same batch operators as the request jobs.
+    Ids of answered requests are stored (under ``<output>-ids``), so a copy arriving
+    in any later micro-batch is not answered again, and the stream holds no state. Each
+    micro-batch is answered with the same batch operators as the request jobs.
     """
-    req = _source(spark, source, schema, max_files).dropDuplicates(["request_id"])
     write = batch_writer(output)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         # The answers use the batch several times; without this, each use would read and de-duplicate it again.
-        batch.persist()
+        new = _new_requests(batch, batch_id, output).persist()
         try:
-            write(answers(batch, scored, stacked), batch_id)
+            write(answers(new, scored, stacked), batch_id)
         finally:
-            batch.unpersist()
+            new.unpersist()
 
-    writer = req.writeStream.outputMode("append").foreachBatch(answer)
+    writer = _source(spark, source, schema, max_files).writeStream.outputMode("append").foreachBatch(answer)
     return _run(writer, checkpoint)
 
 

@@ -10,13 +10,14 @@ number of batches ever run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.sources.stages import StageStore
 
 COMPACTED = "compacted"
 
+
 def batch_writer(output: str, partition_by: list[str] | None = None):
     """A ``foreachBatch`` function that writes the batch under ``output/batch=<id>``."""
 
@@ -50,11 +51,24 @@ def read_latest(spark: SparkSession, output: str, key: list[str]) -> DataFrame:
     return _latest(read_log(spark, output), key).drop("batch")
 
 
-def compact(spark: SparkSession, output: str, key: list[str] | None = None) -> int:
+def unseen(batch: DataFrame, batch_id: int, key: str, day: Column, seen: str) -> DataFrame:
+    """Rows of ``batch`` whose ``key`` came neither earlier in it nor in an earlier batch, however long ago.
+
+    Keys are stored under ``seen`` by ``day``, which copies of a row must agree on. So nothing is held in the stream's
+    state, and a batch reads only the keys of days that occur in it. A replayed batch ignores its own earlier attempt.
+    """
+    keys = batch.select(key, F.coalesce(day.cast("int"), F.lit(-1)).alias("day")).distinct()
+    batch_writer(seen, ["day"])(keys, batch_id)
+    days = [r.day for r in keys.select("day").distinct().collect()]
+    known = read_log(batch.sparkSession, seen).where((F.col("batch") < F.lit(batch_id)) & F.col("day").isin(days))
+    return batch.dropDuplicates([key]).join(known.select(key), key, "left_anti")
+
+
+def compact(spark: SparkSession, output: str, key: list[str] | None = None, partition_by: list[str] | None = None) -> int:
     """Fold all batches so far into one table and return its rows; run it while the stream is stopped.
 
-    With a ``key`` only the latest row of each key is kept. Folded batches are
+    With a ``key`` only the latest row of each key is kept. Keys stored by ``unseen`` need ``partition_by=["day"]``. Folded batches are
     no longer read, and can be removed by retention tooling once no reader has them open.
     """
     log = read_log(spark, output)
-    return StageStore(spark, output).write(COMPACTED, _latest(log, key) if key else log)
+    return StageStore(spark, output).write(COMPACTED, _latest(log, key) if key else log, partition_by)
