@@ -6,7 +6,8 @@ import random
 import numpy as np
 import pytest
 
-from hearthcast.operators import nearby, reports, similar
+from hearthcast.operators import features, nearby, reports, scoring, similar
+from hearthcast.plans import jobs, training
 
 
 def kilometres(a, b):
@@ -97,3 +98,17 @@ def test_metro_investment_report(spark):
         (5, 1): ("West", 1, 900.0, None, None, 0.09, "C"), (5, 2): ("East", 2, 200.0, 0.1, 70.0, 0.05, "A"),
         (5, 3): ("South", 1, 10.0, 0.2, None, 0.05, "D"), (10, 1): ("East", 2, 200.0, 0.1, 70.0, 0.02, "B"),
     }
+
+
+def test_metro_report_covers_every_city_of_the_latest_year(spark, small_dir, monkeypatch):
+    # The closed-form scorer stands in for the models, which take minutes to fit.
+    monkeypatch.setattr(training, "model_scorers", lambda *_: {h: scoring.stand_in_scorer for h in features.HORIZONS})
+    rows = training.metro_investment_report(spark, small_dir).collect()
+    by_horizon = {h: sorted((r for r in rows if r.horizon_years == h), key=lambda r: r.position) for h in (5, 10)}
+    priced = jobs.trailing_momentum_3y(spark, small_dir).where("year = 2025").count()
+    for listed in by_horizon.values():
+        assert sum(r.cities for r in listed) == priced > 0
+        assert [r.position for r in listed] == list(range(1, len(listed) + 1))
+        assert [r.mean_forecast for r in listed] == sorted((r.mean_forecast for r in listed), reverse=True)
+    shared = [sorted((r.metro, r.cities, r.median_price) for r in listed) for listed in by_horizon.values()]
+    assert shared[0] == shared[1]
