@@ -237,6 +237,24 @@ def predict_batch(requests: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
+def city_demand(requests: DataFrame, scored: DataFrame) -> DataFrame:
+    """Every city, year and horizon named by single-city or batch requests, how often, and its forecast if there is one.
+
+    Names are counted before the join, so that a city named by very many requests is one row of it.
+    """
+    named = F.when(F.col("kind") == "predict", F.array("city")).when(F.col("kind") == "batch", F.col("cities"))
+    asked = (
+        requests.select(_horizon().alias("horizon_years"), F.explode(named).alias("name"), "year")
+        .where(F.col("year").isNotNull() & F.col("horizon_years").isin(*HORIZONS))
+        .groupBy("horizon_years", city_key("name").alias("city_norm"), F.col("year").cast("int").alias("snapshot_year"))
+        .agg(F.count(F.lit(1)).alias("times_asked"))
+    )
+    return asked.join(scored, ["horizon_years", "city_norm", "snapshot_year"], "left").select(
+        F.col("city_norm").alias("city"), F.col("snapshot_year").alias("year"), "horizon_years", "times_asked",
+        "predicted_cagr", "price_level", "price_momentum_3y",
+    )
+
+
 def validation_errors(requests: DataFrame, stacked: DataFrame) -> DataFrame:
     """Every request that cannot be answered, with the first failing check's status and message."""
     years = F.broadcast(

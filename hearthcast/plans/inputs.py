@@ -102,6 +102,21 @@ def stand_in_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_stacked(stacked(spark, data_dir), {h: stand_in_scorer for h in features.HORIZONS})
 
 
+def scored_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``stand_in_scored``, stored in buckets by horizon, city and year."""
+    from hearthcast.sources.buckets import read_buckets, write_buckets
+
+    keys = ["horizon_years", "city_norm", "snapshot_year"]
+    columns = (
+        "horizon_years int, city_norm string, snapshot_year int, price_level double, price_momentum_3y double, predicted_cagr double"
+    )
+    found = store(spark, data_dir)
+    if not found.exists("scored_by_city"):
+        rows = stand_in_scored(spark, data_dir).select(*(c.split()[0] for c in columns.split(", ")))
+        write_buckets(found, "scored_by_city", rows, keys)
+    return read_buckets(found, "scored_by_city", columns, keys)
+
+
 def _files(spark: SparkSession, path: str) -> str:
     """A fingerprint of the names, lengths and modification times of a table's files, none of which is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)

@@ -271,6 +271,11 @@ def predict_batch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.predict_batch(inputs.requests(spark, data_dir), inputs.stand_in_scored(spark, data_dir))
 
 
+def requested_city_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each city and year was asked for, with its forecast; missing forecasts show demand that isn't met."""
+    return scoring.city_demand(inputs.requests(spark, data_dir), inputs.scored_by_city(spark, data_dir))
+
+
 def request_validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request that cannot be answered, with status code and message."""
     return scoring.validation_errors(inputs.requests(spark, data_dir), inputs.stacked(spark, data_dir))
