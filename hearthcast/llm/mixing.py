@@ -17,6 +17,9 @@ from hearthcast.session import checkpoint_dir
 #: Bins of each histogram that narrows down the cut, and how many follow each other.
 BINS, LEVELS = 4096, 2
 
+#: Most bytes of a table of sources that is sent to all executors.
+BROADCAST_BYTES = 8_000_000
+
 
 def word_count(text: Column) -> Column:
     """Runs of characters other than ASCII white space; 0 for null."""
@@ -52,6 +55,12 @@ def _same_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataF
     return left.join(right, F.col("source").eqNullSafe(F.col("of_source")), how).drop("of_source")
 
 
+def _sent_if_small(sources: DataFrame) -> DataFrame:
+    """Marks a stored table of one row per source for broadcast if its size allows, so that large sources needn't move."""
+    size = sources.agg(F.sum(F.coalesce(F.octet_length("source"), F.lit(0)) + 100)).first()[0] or 0
+    return F.broadcast(sources) if size <= BROADCAST_BYTES else sources
+
+
 def mix_sources(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -85,7 +94,7 @@ def mix_sources(
         F.sum("size").alias("source_size"), F.sum(F.col("size") * chance).alias("weighted")
     )
     targets = source_targets(sums.select("source", "source_size"), weights, share, most)
-    plan = (
+    plan = _sent_if_small(
         _same_source(targets, sums.select("source", "weighted"))
         .withColumn("whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
         .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
@@ -139,7 +148,7 @@ def source_cuts(ranked: DataFrame, plan: DataFrame) -> DataFrame:
         sums = inside.groupBy("source", name).agg(F.sum("size").alias("words"))
         start = found.withColumnRenamed("source", "of_source")
         running = Window.partitionBy("source").orderBy(name).rowsBetween(Window.unboundedPreceding, 0)
-        found = (
+        found = _sent_if_small(
             sums.join(start, F.col("source").eqNullSafe(F.col("of_source")))
             .withColumn("upto", F.col("below") + F.sum("words").over(running))
             .where("upto >= rest AND upto - words < rest")

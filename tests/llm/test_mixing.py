@@ -31,9 +31,10 @@ def corpus(spark):
     return documents(spark, texts, source=[sources[i % 8] for i in range(2400)])
 
 
-@pytest.mark.parametrize("bins", [4096, 4])
-def test_sources_reach_their_targets(spark, corpus, bins, monkeypatch):
+@pytest.mark.parametrize(("bins", "sent"), [(4096, 8_000_000), (4, 8_000_000), (4096, 0)])
+def test_sources_reach_their_targets(spark, corpus, bins, sent, monkeypatch):
     monkeypatch.setattr(mixing, "BINS", bins)
+    monkeypatch.setattr(mixing, "BROADCAST_BYTES", sent)
     got = by_id(mix_sources(corpus))
     source = {r.doc_id: r.source for r in corpus.collect()}
     sizes = {s: sum(r["size"] for i, r in got.items() if source[i] == s) for s in set(source.values())}
