@@ -2,6 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from hearthcast.llm import decontaminate
 from hearthcast.llm.decontaminate import benchmark_passages
 from hearthcast.llm.text import words
 from tests.llm.helpers import by_id, documents
@@ -20,7 +21,7 @@ def plain_overlap(text, items, size=10):
     return len(text), sorted(hit), sorted(str(i) for i in found if i is not None)
 
 
-def test_matches_brute_force_in_one_block_or_many(spark):
+def test_matches_brute_force_sent_or_joined(spark):
     rng = random.Random(3)
     vocabulary = "the of and to a in x y z q".split()
     items = [(i, " ".join(rng.choice(vocabulary) for _ in range(rng.choice([3, 9, 10, 11, 25])))) for i in range(25)]
@@ -32,17 +33,28 @@ def test_matches_brute_force_in_one_block_or_many(spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     want = {i: plain_overlap(t, items) for i, t in enumerate(texts)}
     assert sum(bool(w[1]) for w in want.values()) > 20
-    for block_bytes in (10_000, 400):
-        got = by_id(benchmark_passages(docs, benchmark, block_bytes=block_bytes))
+    for broadcast_bytes in (10_000, 400):
+        got = by_id(benchmark_passages(docs, benchmark, broadcast_bytes=broadcast_bytes))
         assert {i: (r["n_words"], r["hit"], r["items"]) for i, r in got.items()} == want
 
 
+def test_a_full_bit_table_changes_no_result(spark, monkeypatch):
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(30)}" for _ in range(80)) for _ in range(12)]
+    items = [(i, " ".join(t.split()[i : i + 4 * i])) for i, t in enumerate(texts)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for name in ("FEWEST_BITS", "MOST_BITS"):
+        monkeypatch.setattr(decontaminate, name, 64)
+    got = by_id(benchmark_passages(documents(spark, texts), benchmark, broadcast_bytes=0))
+    assert {i: (r["n_words"], r["hit"], r["items"]) for i, r in got.items()} == {i: plain_overlap(t, items) for i, t in enumerate(texts)}
+
+
 def test_repeated_rows_and_empty_tables(spark):
     text = "one two three four five six seven eight nine ten eleven"
     docs = documents(spark, [text, "clean"])
     benchmark = spark.createDataFrame([(1, text), (2, text)], "item_id long, text string")
-    for block_bytes in (10_000, 10):
-        rows = benchmark_passages(docs.union(docs), benchmark, block_bytes=block_bytes).collect()
+    for broadcast_bytes in (10_000, 10):
+        rows = benchmark_passages(docs.union(docs), benchmark, broadcast_bytes=broadcast_bytes).collect()
         assert sorted((r.doc_id, len(r.hit), r["items"]) for r in rows) == [(0, 11, ["1", "2"])] * 2 + [(1, 0, [])] * 2
     assert benchmark_passages(docs.where("false"), benchmark).count() == 0
     assert [r.hit for r in benchmark_passages(docs, benchmark.where("false")).collect()] == [[], []]
