@@ -15,6 +15,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -22,7 +24,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.llm.text import map_batches
+from hearthcast.llm.text import map_batches, map_streams
 from hearthcast.session import checkpoint_dir
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{16,}(?![A-Za-z0-9+/_-])")
@@ -40,6 +42,9 @@ PLAIN = re.compile(r"""["'`]*+((?:[^\s&;,<]|[&;,](?![\w.-]++=)|<(?!/))++)""")
 #: Characters on either side of a candidate in which its neighbouring words are looked for, and their number.
 REACH, NEIGHBOURS = 60, 3
 
+#: Parts of a candidate in one Arrow batch.
+PIECE = 50_000
+
 
 def named_values(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of the value after each credential name; punctuation after a value without quotes isn't part of it."""
@@ -89,21 +94,21 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 @dataclass
 class FindingFeatures:
-    """What the features know from training: log-odds of words and path parts, transitions and a dictionary."""
+    """What the features know from training: log-odds of words and path parts, and transitions."""
 
     words: dict[str, float]
     paths: dict[str, float]
     transitions: dict[str, float]
-    dictionary: frozenset[str]
 
-    def of(self, candidate: str, neighbours: list[str] | None, path: str | None) -> list[float]:
+    def of(self, candidate: str, neighbours: list[str] | None, path: str | None, known: list[dict] | None) -> list[float]:
+        """``known`` holds the longest dictionary word that starts ``at`` a place of the candidate, by its ``size``."""
         low = candidate.lower()
         pairs = [self.transitions.get(low[i : i + 2], -9.0) for i in range(len(low) - 1)]
-        covered = at = 0
-        while at < len(low):
-            size = next((n for n in range(min(12, len(low) - at), 3, -1) if low[at : at + n] in self.dictionary), 0)
-            covered += size
-            at += size or 1
+        covered = end = 0
+        for word in sorted(known or [], key=itemgetter("at")):
+            if word["at"] >= end:
+                covered += word["size"]
+                end = word["at"] + word["size"]
         near = [self.words.get(w, 0.0) for w in neighbours or []]
         parts = [self.paths.get(p, 0.0) for p in re.findall(r"\w+", path or "")]
         return [
@@ -129,11 +134,10 @@ def _log_odds(rows: list[tuple[list[str], int]]) -> dict[str, float]:
     }
 
 
-def text_statistics(docs: DataFrame, text_col: str = "text", most: int = 50_000) -> tuple[dict[str, float], frozenset[str]]:
+def text_statistics(docs: DataFrame, text_col: str = "text") -> tuple[dict[str, float], DataFrame]:
     """Log-shares of the letter pairs, and a dictionary, from the words a-z of all texts.
 
-    The dictionary holds the words of 4 to 12 letters that occur three times or more and make up at least
-    one in ``most`` of all words. So there are ``most`` of them at most, whatever the number of texts.
+    The dictionary is a table of every ``word`` of 4 to 12 letters that occurs three times or more.
     """
     checkpoint_dir(docs.sparkSession)
 
@@ -142,37 +146,59 @@ def text_statistics(docs: DataFrame, text_col: str = "text", most: int = 50_000)
         for text in batch.column(0).to_pylist():
             words.update(re.findall("[a-z]+", (text or "").lower()))
         parts = Counter({w: n for w, n in words.items() if 4 <= len(w) <= 12})
-        parts[""] = words.total()
         for w, n in words.items():
             for i in range(len(w) - 1):
                 parts[w[i : i + 2]] += n
         return pa.RecordBatch.from_arrays([pa.array(parts.keys(), pa.string()), pa.array(parts.values(), pa.int64())], ["part", "n"])
 
     counted = map_batches(docs.select(text_col), run, "part string, n long").groupBy("part").agg(F.sum("n").alias("n")).checkpoint()
-    least = max(3, (counted.where("part = ''").agg(F.sum("n")).first()[0] or 0) / most)
-    words = counted.where((F.length("part") > 2) & (F.col("n") >= least)).collect()
     pairs = {r.part: r.n for r in counted.where(F.length("part") == 2).collect()}
     total = sum(pairs.values())
-    return {p: math.log(n / total) for p, n in pairs.items()}, frozenset(r.part for r in words)
+    words = counted.where((F.length("part") > 2) & (F.col("n") >= 3)).select(F.col("part").alias("word"))
+    return {p: math.log(n / total) for p, n in pairs.items()}, words
+
+
+def known_words(findings: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Per different candidate with a dictionary word in it: its ``digest``, and the longest word at each place as ``known``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for digest, candidate in zip(*(c.to_pylist() for c in batch.columns)):
+                low = candidate.lower()
+                places = [(m.start(), m.end()) for m in re.finditer("[a-z]{4,}", low)]
+                parts = ((i, low[i : i + n]) for start, end in places for i in range(start, end - 3) for n in range(4, min(12, end - i) + 1))
+                while piece := list(islice(parts, PIECE)):
+                    at, words = zip(*piece)
+                    columns = [pa.array([digest] * len(at)), pa.array(at, pa.int32()), pa.array(words)]
+                    yield pa.RecordBatch.from_arrays(columns, ["digest", "at", "word"])
+
+    different = findings.select(F.md5("candidate").alias("digest"), "candidate").distinct()
+    found = map_streams(different, run, "digest string, at int, word string").join(dictionary, "word", "left_semi")
+    longest = found.groupBy("digest", "at").agg(F.max(F.length("word")).alias("size"))
+    return longest.groupBy("digest").agg(F.collect_list(F.struct("at", "size")).alias("known"))
 
 
 @dataclass
 class SecretModel:
     features: FindingFeatures
+    dictionary: DataFrame
     forest: RandomForestClassificationModel | None
 
 
-def _with_features(findings: DataFrame, features: FindingFeatures) -> DataFrame:
+def _with_features(findings: DataFrame, features: FindingFeatures, dictionary: DataFrame) -> DataFrame:
+    """``findings``, a stored table, with the ``features`` of each."""
     shared = findings.sparkSession.sparkContext.broadcast(features)
+    known = known_words(findings, dictionary)
+    findings = findings.join(known, F.md5("candidate") == F.col("digest"), "left").drop("digest")
     names = findings.columns
-    at = [names.index(c) for c in ("candidate", "neighbours", "path")]
+    at = [names.index(c) for c in ("candidate", "neighbours", "path", "known")]
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         values = [shared.value.of(*row) for row in zip(*(batch.column(i).to_pylist() for i in at))]
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.list_(pa.float64()))], [*names, "values"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in findings.schema)
-    return map_batches(findings, run, f"{schema}, values array<double>").withColumn("features", array_to_vector("values"))
+    return map_batches(findings, run, f"{schema}, values array<double>").withColumn("features", array_to_vector("values")).drop("known")
 
 
 def train_secret_model(
@@ -188,20 +214,24 @@ def train_secret_model(
     # Written once: the features and the forest both read it.
     sample = labelled.where("label IN (0, 1)").orderBy(order, "label").limit(most).checkpoint()
     rows = sample.select("neighbours", "path", "label").collect()
+    transitions, dictionary = text_statistics(docs, text_col)
     features = FindingFeatures(
         _log_odds([(r.neighbours or [], r.label) for r in rows]),
         _log_odds([(re.findall(r"\w+", r.path or ""), r.label) for r in rows]),
-        *text_statistics(docs, text_col),
+        transitions,
     )
     if len({r.label for r in rows}) < 2:
-        return SecretModel(features, None)
+        return SecretModel(features, dictionary, None)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=8, seed=seed, featuresCol="features", labelCol="label")
-    return SecretModel(features, forest.fit(_with_features(sample, features).select("features", "label")))
+    train = _with_features(sample, features, dictionary).select("features", "label")
+    return SecretModel(features, dictionary, forest.fit(train))
 
 
 def score_findings(findings: DataFrame, model: SecretModel) -> DataFrame:
     """``findings`` with the ``probability`` of each to be a secret."""
     if model.forest is None:
         return findings.withColumn("probability", F.lit(1.0))
-    scored = model.forest.transform(_with_features(findings, model.features))
+    checkpoint_dir(findings.sparkSession)
+    # Written once: the dictionary lookup and the features both read it.
+    scored = model.forest.transform(_with_features(findings.checkpoint(), model.features, model.dictionary))
     return scored.select(*findings.columns, F.get(vector_to_array("probability"), F.lit(1)).alias("probability"))

@@ -1,10 +1,19 @@
+import hashlib
 import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from hearthcast.llm.secret_scan import candidates, find_candidates, score_findings, text_statistics, train_secret_model
+from hearthcast.llm.secret_scan import (
+    FindingFeatures,
+    candidates,
+    find_candidates,
+    known_words,
+    score_findings,
+    text_statistics,
+    train_secret_model,
+)
 from tests.llm.helpers import documents
 
 
@@ -71,7 +80,19 @@ def test_forest_tells_secrets_from_checksums(spark):
 def test_statistics_cover_all_texts_and_only_plain_letters(spark):
     rows = [(None,), ("",), ("ÄÖ 12",), *[("of",)] * 1500, ("Zebra zebra, zebra of",), ("quagga quagga",)]
     pairs, dictionary = text_statistics(spark.createDataFrame(rows, "text string"))
-    assert dictionary == {"zebra"}
+    assert [r.word for r in dictionary.collect()] == ["zebra"]
     # 1501 times "of", four pairs in each of three zebras, five in each of two quaggas
     assert pairs["of"] == pytest.approx(math.log(1501 / (1501 + 12 + 10)))
-    assert text_statistics(spark.createDataFrame([], "text string")) == ({}, frozenset())
+    pairs, dictionary = text_statistics(spark.createDataFrame([], "text string"))
+    assert pairs == {} and dictionary.count() == 0
+
+
+def test_rare_words_of_a_large_corpus_cover_candidates(spark):
+    texts = spark.createDataFrame([("of " * 200_000,), ("zebra stripe stripes",)] + [("zebra stripe stripes",)] * 2, "text string")
+    found = ["Zebra_stripes9", "zebrastripez", "xxzebr4", "Zebra_stripes9", "a" * 200_000, ""]
+    known = known_words(spark.createDataFrame([(c,) for c in found], "candidate string"), text_statistics(texts)[1])
+    got = {r.digest: sorted(map(tuple, r.known)) for r in known.collect()}
+    digest = {c: hashlib.md5(c.encode()).hexdigest() for c in found}
+    assert got == {digest["Zebra_stripes9"]: [(0, 5), (6, 7)], digest["zebrastripez"]: [(0, 5), (5, 6)]}
+    plain = FindingFeatures({}, {}, {})
+    assert plain.of("zebrastripez", None, None, [{"at": 5, "size": 6}, {"at": 3, "size": 4}, {"at": 0, "size": 5}])[2] == 11 / 12
