@@ -20,18 +20,21 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.operators.scoring import impute_zero, top_positions
+from hearthcast.operators.scoring import all_positions, impute_zero, top_positions
 from hearthcast.session import checkpoint_dir
 from hearthcast.sources.stages import StageStore
 
 TRAIN_FRACTION = 0.7
 KEY_COLUMNS = ("city_norm", "snapshot_year")
 
+#: Number of training rows that a point stands for.
+ROWS = "_rows"
+
 
 @dataclass(frozen=True)
 class BoostParams:
@@ -83,6 +86,7 @@ def gbt_pipeline(features: list[str], label: str, params: BoostParams) -> Pipeli
     gbt = GBTRegressor(
         featuresCol="features",
         labelCol=label,
+        weightCol=ROWS,
         predictionCol="predicted_cagr",
         maxIter=params.trees,
         maxDepth=params.depth,
@@ -96,21 +100,58 @@ def gbt_pipeline(features: list[str], label: str, params: BoostParams) -> Pipeli
     return Pipeline(stages=[assembler, gbt])
 
 
+def _steps(rows: DataFrame, features: list[str], steps: int) -> list[list[float]]:
+    """Per feature, the ends of ``steps`` steps that hold equally many rows, as splits of a ``Bucketizer``.
+
+    All features are ranked exactly, over ranges of their order, so none is sorted in one task.
+    """
+    values = F.posexplode(F.array(*(F.col(f).cast("double") for f in features))).alias("horizon_years", "predicted_cagr")
+    ranked = all_positions(rows.select("city_norm", F.lit(0).alias("snapshot_year"), values))
+    step = [F.floor(place * F.lit(steps) / F.lit(rows.count())) for place in (F.col("position") - 1, F.col("position"))]
+    cuts = [set() for _ in features]
+    for i, value in ranked.where(step[0] < step[1]).select("horizon_years", "predicted_cagr").collect():
+        cuts[i].add(value)
+    return [[-math.inf, *sorted(c for c in found if math.isfinite(c)), math.inf] for found in cuts]
+
+
+def training_points(rows: DataFrame, features: list[str], label: str, steps: int) -> DataFrame:
+    """Training rows as weighted points: one for all rows whose features lie in the same of ``steps`` steps.
+
+    Trees see features only through their bins, and the best split of a bin's rows follows from the number of
+    rows and their mean label. So few points stand for any number of rows: for two features at most ``steps`` squared.
+    A point has the key and features of its first row. A row alone in its steps stays as it is. Means don't depend on the
+    order of the rows, as labels are added up as decimals (but for growth above a billion).
+    """
+    names = [f"_step{i}" for i in range(len(features))]
+    splits = [found if len(found) > 2 else [-math.inf, 0.0, math.inf] for found in _steps(rows, features, steps)]
+    placed = Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=names, handleInvalid="keep").transform(rows)
+    y, count = F.col(label), F.count(F.lit(1))
+    small = F.abs(y) < 1e9
+    exact = F.sum(F.when(small, y).cast("decimal(28,18)")).cast("double") / count
+    mean = F.when(count == 1, F.min(y)).when(F.every(small), exact).otherwise(F.avg(y))
+    points = placed.groupBy(*names).agg(
+        F.min(F.struct(*KEY_COLUMNS, *features)).alias("first"), mean.alias(label), count.cast("double").alias(ROWS)
+    )
+    return points.select("first.*", label, ROWS)
+
+
 def fit(train: DataFrame, features: list[str], label: str, params: BoostParams) -> PipelineModel:
     """Fit the boosted-tree pipeline on training rows.
 
-    Rows are sampled per partition, so the same rows always go to the same one
+    Rows are first merged to points (see ``training_points``), in steps half as wide as the trees' bins.
+    Points are sampled per partition, so the same points always go to the same one
     of ``params.partitions`` partitions, in the same order: the model depends
-    on the rows and the parameters, not on how the input was split. For
-    matrices of billions of rows, raise ``partitions``.
+    on the rows and the parameters, not on how the input was split.
 
     Boosting makes hundreds of passes over its input, so the arranged input is
     written to the checkpoint folder: each pass then reads a short lineage that
     survives a lost executor, instead of re-planning the chain from the wide table.
     """
     columns = [*KEY_COLUMNS, *features, label]
-    arranged = train.select(*columns).repartition(params.partitions, *KEY_COLUMNS).sortWithinPartitions(*columns)
-    data = arranged.select(*features, label).checkpoint(eager=True)
+    checkpoint_dir(train.sparkSession)
+    points = training_points(train.select(*columns).checkpoint(), features, label, 2 * params.bins)
+    arranged = points.repartition(params.partitions, *KEY_COLUMNS).sortWithinPartitions(*columns)
+    data = arranged.select(*features, label, ROWS).checkpoint(eager=True)
     return gbt_pipeline(features, label, params).fit(data)
 
 
@@ -270,7 +311,7 @@ def backtest(rows: DataFrame, h: int, label: str, year: int, top: int, params: B
 def errors_by_trees(fitted: PipelineModel, rows: DataFrame) -> list[float]:
     """RMSE on ``rows`` of the ensemble's first tree, its first two trees, and so on."""
     assembler, trees = fitted.stages
-    return [math.sqrt(e) for e in trees.evaluateEachIteration(assembler.transform(rows), "squared")]
+    return [math.sqrt(e) for e in trees.evaluateEachIteration(assembler.transform(rows.withColumn(ROWS, F.lit(1.0))), "squared")]
 
 
 def tune(matrix: DataFrame, label: str, trees, depths) -> list[tuple]:

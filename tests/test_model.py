@@ -49,3 +49,26 @@ def test_split_counts_are_exact(spark, planted_matrix):
     roles = model.year_roles(rows).collect()
     n = len(roles)
     assert sum(r.role == "train" for r in roles) == int(np.floor(n * 0.7))
+
+
+def test_points_stand_for_any_number_of_rows(spark):
+    # Made-up rows: the second feature has few values, the third only one.
+    rows = spark.range(20_000).select(
+        F.concat(F.lit("CITY "), "id").alias("city_norm"), F.lit(2000).alias("snapshot_year"),
+        F.rand(1).alias("a"), (F.col("id") % 3).cast("double").alias("b"), F.lit(1.0).alias("c"), F.randn(2).alias("y"),
+    ).checkpoint()
+    points = model.training_points(rows, ["a", "b", "c"], "y", 16).collect()
+    assert len(points) <= 17 * 3
+    assert sum(p._rows for p in points) == 20_000
+    want = rows.groupBy("b").agg(F.sum("y").alias("total")).collect()
+    for b, total in want:
+        assert sum(p.y * p._rows for p in points if p.b == b) == pytest.approx(total)
+    shuffled = model.training_points(rows.repartition(7, F.rand(3)), ["a", "b", "c"], "y", 16).collect()
+    assert sorted(points) == sorted(shuffled)
+
+
+def test_rows_alone_in_their_steps_stay_as_they_are(spark):
+    rows = spark.range(200).select(
+        F.col("id").cast("string").alias("city_norm"), F.lit(2000).alias("snapshot_year"), F.randn(1).alias("a"), F.randn(2).alias("y")
+    ).checkpoint()
+    assert sorted(model.training_points(rows, ["a"], "y", 512).collect()) == sorted((*r, 1.0) for r in rows.collect())
