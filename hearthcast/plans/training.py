@@ -48,10 +48,11 @@ def stored_or_trained(spark: SparkSession, data_dir: str, h: int):
 
 
 def model_scorers(spark: SparkSession, data_dir: str) -> dict[int, scoring.Scorer]:
-    return {
-        h: model.model_scorer(stored_or_trained(spark, data_dir, h), list(scoring.FEATURES))
-        for h in features.HORIZONS
-    }
+    inputs.matrices(spark, data_dir)  # stored once, before both fits need what lies behind them
+    # Fitting is many short jobs, so the horizons run side by side.
+    with ThreadPoolExecutor(len(features.HORIZONS)) as pool:
+        fitted = pool.map(lambda h: stored_or_trained(spark, data_dir, h), features.HORIZONS)
+        return {h: model.model_scorer(m, list(scoring.FEATURES)) for h, m in zip(features.HORIZONS, fitted)}
 
 
 def model_scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,13 +100,17 @@ def train_growth_model_10y(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_all(spark: SparkSession, matrices: dict[int, DataFrame], store, name: str = PRICE_MODEL,
               params: model.BoostParams | None = None, reuse: bool = True) -> DataFrame:
     """Train every horizon; a failing horizon is reported with its error and does not stop the others."""
-    rows = []
-    for h in sorted(matrices):
+
+    def train(h: int) -> tuple:
         try:
             res = model.train_horizon(matrices[h], h, label_column(h), params or model.BoostParams(), store, name, reuse)
-            rows.append((h, res.metrics["rmse"], res.metrics["mae"], None))
+            return h, res.metrics["rmse"], res.metrics["mae"], None
         except Exception as exc:  # one horizon's failure is part of the result
-            rows.append((h, None, None, str(exc).strip() or type(exc).__name__))
+            return h, None, None, str(exc).strip() or type(exc).__name__
+
+    # Fitting is many short jobs, so the horizons run side by side.
+    with ThreadPoolExecutor(len(matrices)) as pool:
+        rows = list(pool.map(train, sorted(matrices)))
     return spark.createDataFrame(rows, "horizon_years int, rmse double, mae double, error string")
 
 
