@@ -43,6 +43,24 @@ def test_surrounding_growth(spark):
     assert found["A", 2021] == (0, None, None)
 
 
+def test_surroundings_are_added_up_without_a_row_per_pair(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "PART", 40)
+    monkeypatch.setattr(nearby, "BLOCK", 1000)
+    rng = random.Random(6)
+    places = {f"C{i}": [(rng.uniform(30, 31.5), rng.uniform(-98, -96)) for _ in range(1 + (i % 10 == 0))] for i in range(300)}
+    momenta = {(c, y): rng.uniform(-0.1, 0.1) for c in places for y in (2019, 2020, 2021) if rng.random() < 0.8}
+    got = nearby.surrounding_growth(
+        spark.createDataFrame([(*k, m) for k, m in momenta.items()], "city_norm string, year int, price_momentum_3y double"),
+        spark.createDataFrame([(c, *p) for c, found in places.items() for p in found], "geo_key string, lat double, lon double"),
+    ).collect()
+    near = {c: [d for d in places if d != c and any(kilometres(a, b) <= 50 for a in places[c] for b in places[d])] for c in places}
+    assert len(got) == len(momenta)
+    for r in got:
+        around = [momenta[d, r.year] for d in near[r.city_norm] if (d, r.year) in momenta]
+        assert r.near_cities == len(around)
+        assert r.near_momentum_3y == (pytest.approx(sum(around) / len(around)) if around else None)
+
+
 def nearest(rows, k=5):
     """Sorted distances from every row to all others."""
     names, values = [r[0] for r in rows], np.array([r[1] for r in rows])
