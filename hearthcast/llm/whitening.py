@@ -88,6 +88,8 @@ def _filtered(apply: Callable, block: np.ndarray, applied: np.ndarray, low: floa
     # The last value may be that of a fresh direction, which tells nothing yet.
     high = values[-2] if len(values) > 1 else values[-1]
     low = min(low, high - (values[0] - high) / 64)
+    if values[0] - low <= 1e-13 * values[0]:
+        return applied  # all eigenvalues are equal but for rounding: nothing to tell apart
     centre, half = (high + low) / 2, (high - low) / 2
     top = (values[0] - centre) / half
     degree = max(2, min(degree, int(18 / max(math.acosh(max(top, 1.0)), 1e-3))))
