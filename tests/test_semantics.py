@@ -269,3 +269,17 @@ def test_exact_median_matches_brute_force(spark, accuracy):
     for g in {r[0] for r in rows}:
         want[g] = float(np.median([v for k, v in rows if k == g and v is not None]))
     assert got == pytest.approx(want)
+
+
+def test_places_with_an_id_of_their_own_stay_in_their_partition(spark):
+    # Made-up places in four partitions of ten; the last one comes twice, as do places without an id.
+    places = spark.range(0, 40, 1, 4).withColumn("RegionID", F.when(F.col("id") < 38, F.col("id")))
+    wide = places.union(places.where("id = 37")).select(
+        "RegionID", F.concat(F.lit("City "), F.col("id")).alias("RegionName"), F.lit("TX").alias("State"),
+        F.lit("Metro").alias("Metro"), F.lit(1.0).alias("m_2020_01_31"),
+    )
+    found = eligibility.eligible_places(wide, min_months=1)
+    assert found.columns == [*wide.columns, "months_observed"]
+    rows = found.select("RegionID", F.spark_partition_id().alias("part")).collect()
+    assert sorted(-1 if r.RegionID is None else r.RegionID for r in rows) == list(range(-1, 38))
+    assert all(r.part == r.RegionID // 10 for r in rows if r.RegionID is not None and r.RegionID < 37)
