@@ -130,3 +130,15 @@ def test_metro_report_covers_every_city_of_the_latest_year(spark, small_dir, mon
         assert [r.mean_forecast for r in listed] == sorted((r.mean_forecast for r in listed), reverse=True)
     shared = [sorted((r.metro, r.cities, r.median_price) for r in listed) for listed in by_horizon.values()]
     assert shared[0] == shared[1]
+
+
+def test_pairs_are_measured_where_their_rows_meet(spark):
+    # Made-up rows: a chain of links.
+    nodes = spark.createDataFrame([(n, [float(i), 0.0]) for i, n in enumerate("pqrs")], "node string, growths array<double>")
+    links = spark.createDataFrame([("p", "q", 1.0), ("q", "r", 1.0), ("r", "q", 1.0), ("r", "s", 1.0)], "a string, b string, distance double")
+    found = similar._beyond(links, nodes)
+    assert sorted((r.a, r.b) for r in found.collect()) == [("p", "r"), ("q", "s")]
+    assert all(r.distance == pytest.approx(2 / 2**0.5) for r in found.collect())
+    # No pair is sent on: the join that makes them is the last step that moves rows.
+    last = found._jdf.queryExecution().sparkPlan().toString().split("Join")[1]
+    assert "NOT (a" in last
