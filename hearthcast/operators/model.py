@@ -20,7 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,8 +81,12 @@ def split_by_year(df: DataFrame, roles: DataFrame) -> DataFrame:
     return df.join(F.broadcast(roles.select("snapshot_year", "role")), "snapshot_year", "inner")
 
 
-def gbt_pipeline(features: list[str], label: str, params: BoostParams) -> Pipeline:
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
+def gbt_pipeline(features: list[str], label: str, params: BoostParams, placed: Bucketizer) -> Pipeline:
+    """Boosted trees on the numbers of the steps that ``placed`` puts the features in, so that trees part rows where steps end."""
+    steps = placed.getOutputCols()
+    # A bucketizer marks its numbers as categories; a sum is a plain number again, whose order counts.
+    plain = SQLTransformer(statement=f"SELECT *, {', '.join(f'{c} + 0D AS {c}_number' for c in steps)} FROM __THIS__")
+    assembler = VectorAssembler(inputCols=[f"{c}_number" for c in steps], outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(
         featuresCol="features",
         labelCol=label,
@@ -97,7 +101,7 @@ def gbt_pipeline(features: list[str], label: str, params: BoostParams) -> Pipeli
         maxBins=params.bins,
         checkpointInterval=10,
     )
-    return Pipeline(stages=[assembler, gbt])
+    return Pipeline(stages=[placed, plain, assembler, gbt])
 
 
 def _steps(rows: DataFrame, features: list[str], steps: int) -> list[list[float]]:
@@ -114,22 +118,27 @@ def _steps(rows: DataFrame, features: list[str], steps: int) -> list[list[float]
     return [[-math.inf, *sorted(c for c in found if math.isfinite(c)), math.inf] for found in cuts]
 
 
-def training_points(rows: DataFrame, features: list[str], label: str, steps: int) -> DataFrame:
+def bins(rows: DataFrame, features: list[str], steps: int) -> Bucketizer:
+    """Places every feature in one of ``steps`` steps that hold equally many of ``rows``; the columns are ``_step0`` and so on."""
+    splits = [found if len(found) > 2 else [-math.inf, 0.0, math.inf] for found in _steps(rows, features, steps)]
+    names = [f"_step{i}" for i in range(len(features))]
+    return Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=names, handleInvalid="keep")
+
+
+def training_points(rows: DataFrame, features: list[str], label: str, steps: int, placed: Bucketizer | None = None) -> DataFrame:
     """Training rows as weighted points: one for all rows whose features lie in the same of ``steps`` steps.
 
-    Trees see features only through their bins, and the best split of a bin's rows follows from the number of
+    Trees see features only through their steps, and the best split of a step's rows follows from the number of
     rows and their mean label. So few points stand for any number of rows: for two features at most ``steps`` squared.
     A point has the key and features of its first row. A row alone in its steps stays as it is. Means don't depend on the
-    order of the rows, as labels are added up as decimals (but for growth above a billion).
+    order of the rows, as labels are added up as decimals (but for growth above a billion). ``placed`` holds the steps if they are known.
     """
-    names = [f"_step{i}" for i in range(len(features))]
-    splits = [found if len(found) > 2 else [-math.inf, 0.0, math.inf] for found in _steps(rows, features, steps)]
-    placed = Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=names, handleInvalid="keep").transform(rows)
+    placed = placed or bins(rows, features, steps)
     y, count = F.col(label), F.count(F.lit(1))
     small = F.abs(y) < 1e9
     exact = F.sum(F.when(small, y).cast("decimal(28,18)")).cast("double") / count
     mean = F.when(count == 1, F.min(y)).when(F.every(small), exact).otherwise(F.avg(y))
-    points = placed.groupBy(*names).agg(
+    points = placed.transform(rows).groupBy(*placed.getOutputCols()).agg(
         F.min(F.struct(*KEY_COLUMNS, *features)).alias("first"), mean.alias(label), count.cast("double").alias(ROWS)
     )
     return points.select("first.*", label, ROWS)
@@ -138,7 +147,7 @@ def training_points(rows: DataFrame, features: list[str], label: str, steps: int
 def fit(train: DataFrame, features: list[str], label: str, params: BoostParams) -> PipelineModel:
     """Fit the boosted-tree pipeline on training rows.
 
-    Rows are first merged to points (see ``training_points``), in steps half as wide as the trees' bins.
+    Rows are first merged to points (see ``training_points``), in the steps that are the trees' bins.
     Points are sampled per partition, so the same points always go to the same one
     of ``params.partitions`` partitions, in the same order: the model depends
     on the rows and the parameters, not on how the input was split.
@@ -149,10 +158,12 @@ def fit(train: DataFrame, features: list[str], label: str, params: BoostParams)
     """
     columns = [*KEY_COLUMNS, *features, label]
     checkpoint_dir(train.sparkSession)
-    points = training_points(train.select(*columns).checkpoint(), features, label, 2 * params.bins)
+    rows = train.select(*columns).checkpoint()
+    placed = bins(rows, features, params.bins)
+    points = training_points(rows, features, label, params.bins, placed)
     arranged = points.repartition(params.partitions, *KEY_COLUMNS).sortWithinPartitions(*columns)
     data = arranged.select(*features, label, ROWS).checkpoint(eager=True)
-    return gbt_pipeline(features, label, params).fit(data)
+    return gbt_pipeline(features, label, params, placed).fit(data)
 
 
 def model_scorer(model: PipelineModel, features: list[str]):
@@ -162,7 +173,8 @@ def model_scorer(model: PipelineModel, features: list[str]):
         scored = model.transform(impute_zero(df.withColumns({f"_f_{f}": F.col(f) for f in features}), features))
         # Show the original (unimputed) features again after scoring.
         restored = scored.withColumns({f: F.col(f"_f_{f}") for f in features})
-        return restored.drop("features", *[f"_f_{f}" for f in features])
+        steps = [f"_step{i}{kind}" for i in range(len(features)) for kind in ("", "_number")]
+        return restored.drop("features", *steps, *[f"_f_{f}" for f in features])
 
     return score
 
@@ -310,8 +322,9 @@ def backtest(rows: DataFrame, h: int, label: str, year: int, top: int, params: B
 
 def errors_by_trees(fitted: PipelineModel, rows: DataFrame) -> list[float]:
     """RMSE on ``rows`` of the ensemble's first tree, its first two trees, and so on."""
-    assembler, trees = fitted.stages
-    return [math.sqrt(e) for e in trees.evaluateEachIteration(assembler.transform(rows.withColumn(ROWS, F.lit(1.0))), "squared")]
+    *prepare, trees = fitted.stages
+    ready = PipelineModel(prepare).transform(rows.withColumn(ROWS, F.lit(1.0)))
+    return [math.sqrt(e) for e in trees.evaluateEachIteration(ready, "squared")]
 
 
 def tune(matrix: DataFrame, label: str, trees, depths) -> list[tuple]:

@@ -72,3 +72,14 @@ def test_rows_alone_in_their_steps_stay_as_they_are(spark):
         F.col("id").cast("string").alias("city_norm"), F.lit(2000).alias("snapshot_year"), F.randn(1).alias("a"), F.randn(2).alias("y")
     ).checkpoint()
     assert sorted(model.training_points(rows, ["a"], "y", 512).collect()) == sorted((*r, 1.0) for r in rows.collect())
+
+
+def test_trees_part_rows_where_steps_end(spark):
+    # Made-up rows: growth jumps where the feature passes 0.5, which is where the second of four steps ends.
+    rows = spark.range(1, 4001).select(
+        F.concat(F.lit("CITY "), "id").alias("city_norm"), F.lit(2000).alias("snapshot_year"), (F.col("id") / 4000).alias("a"),
+    ).withColumn("y", F.when(F.col("a") > 0.5, 1.0).otherwise(0.0)).checkpoint()
+    fitted = model.fit(rows, ["a"], "y", model.BoostParams(trees=1, depth=1, row_sample=1.0, feature_sample=1.0, bins=4))
+    scored = model.model_scorer(fitted, ["a"])(rows)
+    assert scored.columns == [*rows.columns, "predicted_cagr"]
+    assert scored.where("abs(predicted_cagr - y) > 0.01").count() <= 1
