@@ -121,8 +121,9 @@ def train_all_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_vs_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each horizon's holdout RMSE against predicting the training-mean growth."""
-    out = []
-    for h in features.HORIZONS:
+    inputs.matrices(spark, data_dir)  # stored once, before both fits need what lies behind them
+
+    def compare(h: int) -> tuple:
         res = _train(spark, data_dir, h)
         rows = model.complete_rows(inputs.matrix(spark, data_dir, h))
         split = model.split_by_year(rows, model.year_roles(rows))
@@ -130,7 +131,11 @@ def model_vs_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
         base = b["baseline_rmse"]
         rmse = res.metrics["rmse"]
         ratio = rmse / base if (rmse is not None and base) else None
-        out.append((h, int(b["rows"]), base, rmse, ratio))
+        return h, int(b["rows"]), base, rmse, ratio
+
+    # Fitting is many short jobs, so the horizons run side by side.
+    with ThreadPoolExecutor(len(features.HORIZONS)) as pool:
+        out = list(pool.map(compare, features.HORIZONS))
     return spark.createDataFrame(
         out, "horizon_years int, rows bigint, baseline_rmse double, model_rmse double, ratio double"
     )
