@@ -144,8 +144,9 @@ def model_vs_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows scored and rows whose prediction changes after a save and load of each model."""
     store = inputs.store(spark, data_dir)
-    out = None
-    for h in features.HORIZONS:
+    inputs.matrices(spark, data_dir)  # stored once, before both fits need what lies behind them
+
+    def compare(h: int) -> DataFrame:
         fitted = _train(spark, data_dir, h, reuse=False).model
         model.save_model(store, "roundtrip", h, fitted)
         loaded = model.load_model(store, "roundtrip", h)
@@ -153,12 +154,14 @@ def model_save_load_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = inputs.matrix(spark, data_dir, h).select("city_norm", "snapshot_year", *feats)
         a = model.model_scorer(fitted, feats)(rows).withColumnRenamed("predicted_cagr", "_a")
         b = model.model_scorer(loaded, feats)(rows).select("city_norm", "snapshot_year", F.col("predicted_cagr").alias("_b"))
-        cmp = a.join(b, ["city_norm", "snapshot_year"], "inner").agg(
+        return a.join(b, ["city_norm", "snapshot_year"], "inner").agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(~F.col("_a").eqNullSafe(F.col("_b"))).alias("differing"),
         ).select(F.lit(h).alias("horizon_years"), "rows", "differing")
-        out = cmp if out is None else out.unionByName(cmp)
-    return out
+
+    # Fitting is many short jobs, so the horizons run side by side.
+    with ThreadPoolExecutor(len(features.HORIZONS)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(compare, features.HORIZONS))
 
 
 def score_matrix_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
