@@ -249,17 +249,21 @@ def train_growth_model_with_education(spark: SparkSession, data_dir: str) -> Dat
     """Growth models with the school index as extra features, one per horizon."""
     joined = panel_with_education(spark, data_dir)
     store = inputs.store(spark, data_dir, ("home_values", "campus_results", "district_results"))
-    rows = []
-    for h in features.HORIZONS:
+
+    def train(h: int) -> dict:
         m = joined.filter(F.col("horizon_years") == F.lit(h)).select(
             "city_norm", "snapshot_year", "price_level", "price_momentum_3y",
             "edu_index", "staar_meets", "staar_masters", "enrollment", F.col("label").alias(label_column(h)),
         )
         try:
             res = model.train_horizon(m, h, label_column(h), model.BoostParams(), store, EDUCATION_MODEL)
-            rows.append({**res.metrics, "error": None})
+            return {**res.metrics, "error": None}
         except Exception as exc:  # reported per horizon
-            rows.append({"horizon_years": h, "error": str(exc).strip() or type(exc).__name__})
+            return {"horizon_years": h, "error": str(exc).strip() or type(exc).__name__}
+
+    # Fitting is many short jobs, so the horizons run side by side.
+    with ThreadPoolExecutor(len(features.HORIZONS)) as pool:
+        rows = list(pool.map(train, features.HORIZONS))
     return _metrics_frame(spark, rows, EDU_METRIC_SCHEMA)
 
 
