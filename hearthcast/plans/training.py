@@ -288,9 +288,14 @@ def point_in_time_backtest(spark: SparkSession, data_dir: str, year: int = 2015,
 
 def growth_model_tuning(spark: SparkSession, data_dir: str, trees=(100, 300), depths=(2, 4)) -> DataFrame:
     """Holdout value of the tree count and depth that do best on later training years, per horizon."""
-    rows = []
-    for h, matrix in inputs.matrices(spark, data_dir).items():
-        rows += [(h, *r) for r in model.tune(matrix, label_column(h), trees, depths)]
+    def tuned(found: tuple[int, DataFrame]) -> list[tuple]:
+        h, matrix = found
+        return [(h, *r) for r in model.tune(matrix, label_column(h), trees, depths)]
+
+    matrices = inputs.matrices(spark, data_dir)
+    # Fitting is many short jobs, so the horizons run side by side.
+    with ThreadPoolExecutor(len(matrices)) as pool:
+        rows = [row for found in pool.map(tuned, matrices.items()) for row in found]
     return spark.createDataFrame(
         rows, "horizon_years int, trees int, depth int, fit_rows bigint, check_rows bigint, check_rmse double, "
               "chosen boolean, holdout_rmse double"
