@@ -22,7 +22,7 @@ from dataclasses import asdict, dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.operators.scoring import all_positions, impute_zero, top_positions
@@ -166,15 +166,51 @@ def fit(train: DataFrame, features: list[str], label: str, params: BoostParams)
     return gbt_pipeline(features, label, params, placed).fit(data)
 
 
+#: Up to so many combinations of steps are scored ahead of the rows: those of two features in 256 bins and their ends.
+MAX_COMBINATIONS = 1 << 17
+
+
+def _forecasts(model: PipelineModel) -> tuple[Column, DataFrame] | None:
+    """The forecast of every combination of steps and a row's place in that table, or None if there are too many.
+
+    A combination is numbered from 0, the first feature's step counting least.
+    """
+    placed, *trees = model.stages
+    place, names, number, combinations = F.col("_place"), placed.getOutputCols(), F.lit(0), 1
+    steps = {}
+    for name, splits in zip(names, placed.getSplitsArray()):
+        # NaN has a step of its own after the last one, so there are as many steps as splits.
+        steps[name] = F.floor(place / F.lit(combinations)) % F.lit(len(splits))
+        number = number + F.col(name) * F.lit(combinations)
+        combinations *= len(splits)
+    if combinations > MAX_COMBINATIONS:
+        return None
+    spark = SparkSession.active()
+    checkpoint_dir(spark)
+    every = spark.range(combinations).toDF("_place").withColumns({n: s.cast("double") for n, s in steps.items()})
+    return number.cast("bigint"), PipelineModel(trees).transform(every).select("_place", "predicted_cagr").checkpoint()
+
+
 def model_scorer(model: PipelineModel, features: list[str]):
-    """Scorer for stacked or per-horizon rows: missing features count as 0."""
+    """Scorer for stacked or per-horizon rows: missing features count as 0.
+
+    Trees see features only through their steps, so rows in the same steps have the same forecast. Where the
+    steps have few combinations, each is scored once and rows look their forecast up, however many rows there are.
+    """
+    known = _forecasts(model)
+
+    def forecast(df: DataFrame) -> DataFrame:
+        if known is None:
+            return model.transform(df).drop("features", *[f"_step{i}_number" for i in range(len(features))])
+        number, forecasts = known
+        placed = model.stages[0].transform(df).withColumn("_place", number)
+        return placed.join(F.broadcast(forecasts), "_place", "left").drop("_place")
 
     def score(df: DataFrame) -> DataFrame:
-        scored = model.transform(impute_zero(df.withColumns({f"_f_{f}": F.col(f) for f in features}), features))
+        scored = forecast(impute_zero(df.withColumns({f"_f_{f}": F.col(f) for f in features}), features))
         # Show the original (unimputed) features again after scoring.
         restored = scored.withColumns({f: F.col(f"_f_{f}") for f in features})
-        steps = [f"_step{i}{kind}" for i in range(len(features)) for kind in ("", "_number")]
-        return restored.drop("features", *steps, *[f"_f_{f}" for f in features])
+        return restored.drop(*[f"_step{i}" for i in range(len(features))], *[f"_f_{f}" for f in features])
 
     return score
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hearthcast.operators import features, model, panel
+from hearthcast.operators import features, model, panel, scoring
 from hearthcast.sources.stages import StageStore
 
 # A short ensemble keeps this test fast; the library default stays at 300 trees.
@@ -83,3 +83,16 @@ def test_trees_part_rows_where_steps_end(spark):
     scored = model.model_scorer(fitted, ["a"])(rows)
     assert scored.columns == [*rows.columns, "predicted_cagr"]
     assert scored.where("abs(predicted_cagr - y) > 0.01").count() <= 1
+
+
+def test_rows_in_the_same_steps_are_scored_once(spark, planted_matrix):
+    features = list(scoring.FEATURES)
+    fitted = model.fit(model.complete_rows(planted_matrix), features, "y_cagr_5y", model.BoostParams(trees=3))
+    # Made-up features that no city has, so that every kind of step is met.
+    odd = [("A", None, 0.1), ("B", float("nan"), float("nan")), ("C", -1e300, float("inf")), ("D", 1e300, None)]
+    rows = planted_matrix.select("city_norm", *features).union(spark.createDataFrame(odd, "city_norm string, a double, b double"))
+    scored = model.model_scorer(fitted, features)(rows)
+    # Rows don't pass through the trees: their forecasts are looked up.
+    assert "BroadcastHashJoin" in scored._jdf.queryExecution().executedPlan().toString()
+    want = fitted.transform(scoring.impute_zero(rows)).select("city_norm", "predicted_cagr")
+    assert sorted(scored.select("city_norm", "predicted_cagr").collect()) == sorted(want.collect())
