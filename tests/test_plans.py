@@ -44,3 +44,7 @@ def test_stored_stages_are_built_from_a_filtered_scan(spark, small_dir):
         plan = _plan(stage)
         assert "EqualTo(State,TX)" in plan and "IsNotNull(Metro)" in plan
         assert not [bad for bad in SLOW if bad in plan]
+
+
+def test_month_cells_are_counted_without_a_call_per_cell(spark, small_dir):
+    assert "lambdafunction" not in _plan(eligibility.eligible_places(inputs.wide(spark, small_dir)))
