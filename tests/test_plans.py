@@ -48,3 +48,9 @@ def test_stored_stages_are_built_from_a_filtered_scan(spark, small_dir):
 
 def test_month_cells_are_counted_without_a_call_per_cell(spark, small_dir):
     assert "lambdafunction" not in _plan(eligibility.eligible_places(inputs.wide(spark, small_dir)))
+
+
+@pytest.mark.parametrize("series", [panel.build_panel, panel.annual_from_wide])
+def test_city_keys_are_made_before_places_become_many_rows(spark, small_dir, series):
+    plan = _plan(series(inputs.wide(spark, small_dir)))
+    assert "regexp_replace" not in plan[:plan.index("Generate")]
