@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.operators import education, eligibility, features, mapping, model, panel, revisions, scoring
+from hearthcast.session import checkpoint_dir
 from hearthcast.sources.stages import StageStore
 
 log = logging.getLogger(__name__)
@@ -35,7 +36,13 @@ def _report(spark: SparkSession, store: StageStore, counts: dict[str, int]) -> N
 
 def write_matrices(store: StageStore, panel_rows: DataFrame, horizons=features.HORIZONS) -> dict[str, int]:
     """Write one matrix per horizon, partitioned by snapshot year, from a panel."""
-    feats = features.annual_features(panel.annual_last(panel_rows), horizons)
+    return write_annual_matrices(store, panel.annual_last(panel_rows), horizons)
+
+
+def write_annual_matrices(store: StageStore, annual: DataFrame, horizons=features.HORIZONS) -> dict[str, int]:
+    """Write the same matrices from the annual series, which is computed once for all horizons."""
+    checkpoint_dir(store.spark)
+    feats = features.annual_features(annual.checkpoint(), horizons)
     return {
         f"matrix_{h}y": store.write(f"matrix_{h}y", features.snapshot_rows(feats, h), partition_by=["snapshot_year"])
         for h in horizons
@@ -56,7 +63,8 @@ def prices_to_models(spark: SparkSession, wide: DataFrame, store: StageStore,
     eligible = eligibility.eligible_places(wide).select(*wide.columns)
     counts["eligible_wide"] = store.write("eligible_wide", eligible)
     counts["panel"] = store.write("panel", panel.build_panel(store.read("eligible_wide")))
-    counts.update(write_matrices(store, store.read("panel")))
+    # One row per place and year instead of one per month; the panel gives the same series.
+    counts.update(write_annual_matrices(store, panel.annual_from_wide(store.read("eligible_wide"))))
     matrices = {h: read_matrix(store, h) for h in features.HORIZONS}
     metrics = train_all(spark, matrices, store, PRICE_MODEL, params, reuse=False)
     counts["metrics"] = store.write("metrics", metrics)

@@ -1,6 +1,6 @@
 """Stage-writing jobs: stored stages equal the jobs' results, and a re-run replaces them."""
 
-from hearthcast.operators import model
+from hearthcast.operators import model, panel
 from hearthcast.plans import inputs, jobs, refresh
 from hearthcast.sources.stages import StageStore
 from hearthcast.testing import normalise
@@ -50,3 +50,13 @@ def test_education_refresh_writes_index_and_quarantine(spark, small_dir, tmp_pat
     refresh.education_refresh(spark, frames, store)
     assert _rows(store.read("education_index")) == _rows(jobs.city_year_education_index(spark, small_dir))
     assert store.read("education_quarantine").count() == jobs.assessment_row_quarantine(spark, small_dir).count()
+
+
+def test_matrices_are_the_same_from_places_and_from_the_panel(spark, odd_dir, tmp_path):
+    stores = [StageStore(spark, str(tmp_path / name)) for name in ("places", "panel")]
+    eligible = inputs.eligible(spark, odd_dir)
+    counts = [refresh.write_annual_matrices(stores[0], panel.annual_from_wide(eligible)),
+              refresh.write_matrices(stores[1], panel.build_panel(eligible))]
+    assert counts[0] == counts[1]
+    for h in (5, 10):
+        assert _rows(refresh.read_matrix(stores[0], h)) == _rows(refresh.read_matrix(stores[1], h))
