@@ -52,9 +52,16 @@ def test_education_refresh_writes_index_and_quarantine(spark, small_dir, tmp_pat
     assert store.read("education_quarantine").count() == jobs.assessment_row_quarantine(spark, small_dir).count()
 
 
-def test_matrices_are_the_same_from_places_and_from_the_panel(spark, odd_dir, tmp_path):
+def test_matrices_are_the_same_from_places_and_from_the_panel(spark, tmp_path):
     stores = [StageStore(spark, str(tmp_path / name)) for name in ("places", "panel")]
-    eligible = inputs.eligible(spark, odd_dir)
+    # Made-up places: two share a name, one has none; cells are empty, NaN, zero and negative.
+    months = [f"m_{year}_{month}" for year in range(2000, 2014) for month in ("06_30", "12_31")]
+    cells = [[float(100 + 7 * i * place) for i in range(len(months))] for place in range(1, 6)]
+    cells[0][5::7], cells[1][3::4], cells[2][8], cells[3][9] = [None] * 4, [float("nan")] * 7, 0.0, -5.0
+    names = ["Oak Hill", "OAK  HILL", "Elm-Town", "Ash", None]
+    rows = [(i, name, "TX", "Made-up Metro", *row) for i, (name, row) in enumerate(zip(names, cells))]
+    columns = "RegionID long, RegionName string, State string, Metro string, " + ", ".join(f"{m} double" for m in months)
+    eligible = spark.createDataFrame(rows, columns)
     counts = [refresh.write_annual_matrices(stores[0], panel.annual_from_wide(eligible)),
               refresh.write_matrices(stores[1], panel.build_panel(eligible))]
     assert counts[0] == counts[1]
