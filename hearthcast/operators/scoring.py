@@ -144,8 +144,9 @@ def with_ranges(forecasts: DataFrame, tenths: int = 9) -> DataFrame:
     )
     wanted = known.groupBy("horizon_years").agg(F.ceil(F.lit(tenths) * (F.count(F.lit(1)) + 1) / 10).alias("k"))
     ranked = all_positions(known).join(F.broadcast(wanted), "horizon_years").where("position = k")
-    margins = ranked.select("horizon_years", (-F.col("predicted_cagr")).alias("margin"))  # one row per horizon
-    return forecasts.join(F.broadcast(margins), "horizon_years", "left").select(
+    # One row per horizon. The horizon has a name of its own, as it comes from the rows that the margins are joined to.
+    margins = ranked.select(F.col("horizon_years").alias("of_horizon"), (-F.col("predicted_cagr")).alias("margin"))
+    return forecasts.join(F.broadcast(margins), F.col("horizon_years") == F.col("of_horizon"), "left").select(
         "city_norm", "year", "horizon_years", "predicted_cagr",
         (F.col("predicted_cagr") - F.col("margin")).alias("lower"), (F.col("predicted_cagr") + F.col("margin")).alias("upper"),
         "realised_cagr", "calibration",

@@ -5,6 +5,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from hearthcast.operators import features, mapping, phases, reports, scoring
 
@@ -96,3 +97,15 @@ def test_metro_index_ignores_places_that_enter_or_leave(spark):
     got = got.orderBy("date").collect()
     assert [(r.metro, r.date[5:7], r.places) for r in got] == [("Metro", f"{m:02d}", n) for m, n in zip(range(1, 6), (0, 1, 2, 0, 0))]
     assert [r.price_index for r in got] == pytest.approx([100, 110, 121, 121, 121])
+
+
+def test_ranges_of_forecasts_stacked_by_horizon(spark):
+    # Made-up forecasts that miss by 0 to 19 thousandths, stacked as the models' forecasts are.
+    rows = spark.range(20).select(
+        F.concat(F.lit("CITY "), "id").alias("city_norm"), F.lit(2010).alias("year"), F.lit(0.05).alias("predicted_cagr"),
+        (F.lit(0.05) + F.col("id") / 1000).alias("realised_cagr"), F.lit(True).alias("calibration"),
+    )
+    stacked = rows.withColumn("horizon_years", F.lit(5)).unionByName(rows.withColumn("horizon_years", F.lit(10)))
+    found = scoring.with_ranges(stacked).collect()
+    assert len(found) == 40
+    assert {(r.horizon_years, round(r.upper - r.predicted_cagr, 9)) for r in found} == {(5, 0.018), (10, 0.018)}
